@@ -72,26 +72,21 @@ def unpivot_fields(wide: DataFrame, first_period: int = FIRST_PERIOD, n_periods:
     return long.select(*id_cols, "period", "area_name", "series_code", "series_name", "raw_value")
 
 
-def distinct_valid_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
-    """Valid data lines with identical text reduced to one: the first by file and line number.
+def distinct_valid_lines(valid: DataFrame) -> DataFrame:
+    """Valid lines with identical text reduced to one: the first by file and line number.
 
     The grouped minimum combines on the map side, so a line repeated very often
     is reduced before it is shuffled.
     """
-    valid = flag_lines(data_lines(lines), n_fields).filter(F.col("valid"))
     first = valid.groupBy("line").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
     return first.select(F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"), "line")
 
 
-def long_panel(lines: DataFrame, first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS,
-               keep_source: bool = False) -> DataFrame:
-    """The long panel of a set of bulk lines: 36 rows per distinct valid line, blanks kept as null.
-
-    Columns ``area_name, series_code, series_name, period, value`` (plus
-    ``file_name, line_no`` with ``keep_source``). Values follow the number rule.
-    """
+def panel_from_valid_lines(valid: DataFrame, first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS,
+                           keep_source: bool = False) -> DataFrame:
+    """The long panel of valid data lines (``file_name, line_no, line``), one row per distinct line and year."""
     n_fields = n_periods + 4
-    distinct = distinct_valid_lines(lines, n_fields)
+    distinct = distinct_valid_lines(valid)
     parsed = distinct.select("file_name", "line_no", *csv_fields.field_columns(F.col("line"), n_fields))
     long = unpivot_fields(parsed, first_period, n_periods)
     src = ["file_name", "line_no"] if keep_source else []
@@ -100,6 +95,18 @@ def long_panel(lines: DataFrame, first_period: int = FIRST_PERIOD, n_periods: in
     )
 
 
+def long_panel(lines: DataFrame, first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS,
+               keep_source: bool = False) -> DataFrame:
+    """The long panel of a set of bulk lines: 36 rows per distinct valid line, blanks kept as null.
+
+    ``lines`` holds ``file_name, line_no, line`` including each file's header.
+    Columns ``area_name, series_code, series_name, period, value`` (plus
+    ``file_name, line_no`` with ``keep_source``). Values follow the number rule.
+    """
+    valid = flag_lines(data_lines(lines), n_periods + 4).filter(F.col("valid"))
+    return panel_from_valid_lines(valid.drop("valid"), first_period, n_periods, keep_source)
+
+
 def read_wide_csv(spark: SparkSession, path: str, n_periods: int = N_PERIODS, header: bool = True) -> DataFrame:
     """Read wide CSV files into all-string fields ``f0 .. f{n+3}``.
 
