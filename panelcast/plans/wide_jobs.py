@@ -11,7 +11,7 @@ from panelcast.operators import revisions
 from panelcast.operators.reshape import panel_to_wide
 from panelcast.plans import ingest as ingest_plan
 from panelcast.plans import trend_forecast as tf
-from panelcast.session import shared_dir
+from panelcast.session import new_run_dir
 from panelcast.sources import tables, wide_csv
 
 
@@ -38,8 +38,8 @@ def wide_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_wide_release(spark: SparkSession, root: str) -> DataFrame:
-    """Stores quarantine and long panel under the shared folder and returns the stored panel."""
-    out = shared_dir(spark, "panelcast", "ingest_wide_release")
+    """Stores quarantine and long panel in a fresh run folder under the shared folder and returns the stored panel."""
+    out = new_run_dir(spark, "ingest_wide_release")
     result = ingest_plan.ingest(tables.wide_lines(spark, root), out)
     return ingest_plan.read_ingested(spark, result)
 
@@ -56,7 +56,7 @@ def wide_series(panel_with_source: DataFrame) -> DataFrame:
 
 def wide_to_forecast(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
     """Ingest the bulk lines, forecast every series they hold, and store the forecast table."""
-    out = shared_dir(spark, "panelcast", "wide_to_forecast")
+    out = new_run_dir(spark, "wide_to_forecast")
     lines = tables.wide_lines(spark, root)
     wide_csv.quarantine(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     panel_path = os.path.join(out, "panel")
@@ -71,7 +71,7 @@ def wide_to_forecast(spark: SparkSession, root: str, predict_end: int = 2015) ->
 def panel_export_wide(spark: SparkSession, root: str) -> DataFrame:
     """The current panel in the wide layout, also written as CSV under the shared folder."""
     wide = panel_to_wide(revisions.current_panel(tables.observations(spark, root)), tables.indicators(spark, root))
-    out = shared_dir(spark, "panelcast", "panel_export_wide", "csv")
+    out = os.path.join(new_run_dir(spark, "panel_export_wide"), "csv")
     wide_csv.write_wide_csv(wide, out)
     return wide
 

@@ -111,14 +111,15 @@ def read_wide_csv(spark: SparkSession, path: str, n_periods: int = N_PERIODS, he
     """Read wide CSV files into all-string fields ``f0 .. f{n+3}``.
 
     Quoted fields may hold commas, and doubled quotes stand for one quote. Blank
-    cells read as empty strings, so blanks and markers can be told apart later.
+    cells read as empty strings (no text is taken as null), so blanks and markers
+    can be told apart later.
     """
     return (
         spark.read.schema(wide_schema(n_periods))
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
