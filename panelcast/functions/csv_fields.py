@@ -9,7 +9,7 @@ line length and never backtracks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field: a quoted field with doubled inner quotes, or unquoted text without , or ".
@@ -46,7 +46,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_columns(line: Column, n_fields: int, prefix: str = "f") -> list[Column]:
-    """``n_fields`` columns ``f0 .. f{n-1}`` holding the unquoted field texts."""
-    arr = raw_fields(line)
-    return [unquote(F.get(arr, i)).alias(f"{prefix}{i}") for i in range(n_fields)]
+def split_fields(df: DataFrame, line: str, n_fields: int, keep: list[str], prefix: str = "f") -> DataFrame:
+    """``keep`` plus ``n_fields`` columns ``f0 .. f{n-1}`` holding the unquoted field texts.
+
+    The field array is extracted once per line in its own projection; the
+    optimizer keeps it there because the regular expression is too costly to
+    inline into each of the field columns that read it.
+    """
+    arr = df.select(*keep, raw_fields(F.col(line)).alias("_fields"))
+    return arr.select(*keep, *[unquote(F.get(F.col("_fields"), i)).alias(f"{prefix}{i}") for i in range(n_fields)])

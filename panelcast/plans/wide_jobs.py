@@ -69,10 +69,8 @@ def wide_to_forecast(spark: SparkSession, root: str, predict_end: int = 2015) ->
 
 
 def panel_export_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The current panel in the wide layout, also written as CSV under the shared folder."""
+    """Write the current panel as wide CSV under the shared folder and return the file read back."""
     wide = panel_to_wide(revisions.current_panel(tables.observations(spark, root)), tables.indicators(spark, root))
     out = os.path.join(new_run_dir(spark, "panel_export_wide"), "csv")
     wide_csv.write_wide_csv(wide, out)
-    return wide
-
-
+    return wide_csv.read_wide_table(spark, out, wide.schema)

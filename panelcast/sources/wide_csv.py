@@ -58,7 +58,7 @@ def quarantine(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
 def fields(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
     """Every valid data line split into ``f0 .. f{n-1}``, repeats included."""
     valid = flag_lines(data_lines(lines), n_fields).filter(F.col("valid"))
-    return valid.select("file_name", "line_no", *csv_fields.field_columns(F.col("line"), n_fields))
+    return csv_fields.split_fields(valid, "line", n_fields, ["file_name", "line_no"])
 
 
 def unpivot_fields(wide: DataFrame, first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS,
@@ -87,7 +87,7 @@ def panel_from_valid_lines(valid: DataFrame, first_period: int = FIRST_PERIOD, n
     """The long panel of valid data lines (``file_name, line_no, line``), one row per distinct line and year."""
     n_fields = n_periods + 4
     distinct = distinct_valid_lines(valid)
-    parsed = distinct.select("file_name", "line_no", *csv_fields.field_columns(F.col("line"), n_fields))
+    parsed = csv_fields.split_fields(distinct, "line", n_fields, ["file_name", "line_no"])
     long = unpivot_fields(parsed, first_period, n_periods)
     src = ["file_name", "line_no"] if keep_source else []
     return long.select(
@@ -126,6 +126,18 @@ def read_wide_csv(spark: SparkSession, path: str, n_periods: int = N_PERIODS, he
     )
 
 
+def read_wide_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read wide CSV written by ``write_wide_csv`` with its typed schema; blank cells are null."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
 def write_wide_csv(wide: DataFrame, path: str) -> None:
     """Write a wide table as CSV with a header line; fields with commas or quotes are quoted.
 
