@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import is_number
+from panelcast.session import checkpointed
 
 
 def duplicate_records(observations: DataFrame) -> DataFrame:
@@ -47,14 +48,20 @@ def unknown_keys(observations: DataFrame, areas: DataFrame, indicators: DataFram
     ``area``: an area name not in ``areas``; ``series``: a code not in
     ``indicators``; ``name``: a code whose name differs from the catalog's. The
     catalog is a fixed list of about a hundred indicators that does not grow
-    with the data, so it is broadcast.
+    with the data, so it is broadcast. The feed is scanned once: its counts per
+    distinct key are checkpointed and all three checks read them.
     """
     catalog = F.broadcast(indicators.select("series_code", F.col("series_name").alias("_catalog_name")))
-    by_area = observations.groupBy("area_name").agg(F.count("*").alias("n_rows"))
+    # one row per distinct (area, code, name): small, and read by all three checks,
+    # so it is computed once rather than once per check
+    counts = checkpointed(
+        observations.groupBy("area_name", "series_code", "series_name").agg(F.count("*").alias("n"))
+    )
+    by_area = counts.groupBy("area_name").agg(F.sum("n").alias("n_rows"))
     area_rows = by_area.join(areas.select("area_name"), "area_name", "left_anti").select(
         F.lit("area").alias("kind"), F.col("area_name").alias("key_text"), "n_rows"
     )
-    by_pair = observations.groupBy("series_code", "series_name").agg(F.count("*").alias("n_rows"))
+    by_pair = counts.groupBy("series_code", "series_name").agg(F.sum("n").alias("n_rows"))
     with_catalog = by_pair.join(catalog, "series_code", "left")
     series_rows = (
         with_catalog.filter(F.col("_catalog_name").isNull())

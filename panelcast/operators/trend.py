@@ -82,10 +82,12 @@ def compare_trend(trend: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     """Estimates and observations stacked in one table labelled by ``line``.
 
     Every trend row gives an ``estimate`` row (null estimates kept); every history
-    row also gives an ``observed`` row.
+    row also gives an ``observed`` row. Both come out of one pass over the trend
+    rows (an explode), not a self-union that would compute the trend twice.
     """
-    est = trend.select(*keys, F.lit("estimate").alias("line"), "period", F.col("estimate").alias("value"))
-    obs = trend.filter(F.col("kind") == "history").select(
-        *keys, F.lit("observed").alias("line"), "period", F.col("observed").alias("value")
+    est = F.struct(F.lit("estimate").alias("line"), F.col("estimate").alias("value"))
+    obs = F.struct(F.lit("observed").alias("line"), F.col("observed").alias("value"))
+    lines = F.when(F.col("kind") == "history", F.array(est, obs)).otherwise(F.array(est))
+    return trend.select(*keys, "period", F.explode(lines).alias("_l")).select(
+        *keys, "_l.line", "period", "_l.value"
     )
-    return est.unionByName(obs)

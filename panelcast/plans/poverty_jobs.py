@@ -13,9 +13,25 @@ from panelcast.plans.panel_jobs import (
     REPORTED_HEADCOUNT_CODE,
     load_clean_values,
 )
+from panelcast.session import checkpointed
 from panelcast.sources import tables
 
 
+POVERTY_CODES = (INCOME_CODE, POPULATION_CODE, REPORTED_HEADCOUNT_CODE, *pf.SHARE_CODES)
+
+
+def poverty_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Clean values of the indicators the poverty jobs use, computed once.
+
+    The forecast reads them in several branches (income trend, surveys,
+    interpolation, reported headcounts, population); checkpointing the subset to
+    the shared checkpoint folder lets all branches read it instead of each
+    scanning and merging the whole feed again.
+    """
+    subset = load_clean_values(spark, root).filter(F.col("series_code").isin(list(POVERTY_CODES)))
+    return checkpointed(subset)
+
+
 def quintile_sigma(spark: SparkSession, root: str) -> DataFrame:
     return pf.survey_sigma(load_clean_values(spark, root))
 
@@ -25,15 +41,15 @@ def share_sum_check(spark: SparkSession, root: str, slack: float = 1.0) -> DataF
 
 
 def sigma_interpolated(spark: SparkSession, root: str) -> DataFrame:
-    return pf.sigma_at_income_years(load_clean_values(spark, root))
+    return pf.sigma_at_income_years(poverty_inputs(spark, root))
 
 
 def sigma_carry_forward(spark: SparkSession, root: str, predict_end: int = 2025) -> DataFrame:
-    return pf.sigma_forward(pf.sigma_at_income_years(load_clean_values(spark, root)), predict_end)
+    return pf.sigma_forward(pf.sigma_at_income_years(poverty_inputs(spark, root)), predict_end)
 
 
 def _scored(spark: SparkSession, root: str, poverty_line: float = 730.0) -> DataFrame:
-    clean = load_clean_values(spark, root)
+    clean = poverty_inputs(spark, root)
     sig = pf.sigma_at_income_years(clean)
     income = pf.income_series(clean).withColumnRenamed("value", "income")
     return poverty.poverty_scores(sig.join(income, ["area_name", "period"]), poverty_line=poverty_line)
@@ -48,7 +64,7 @@ def poverty_headcounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def poverty_forecast(spark: SparkSession, root: str, predict_end: int = 2025) -> DataFrame:
-    return pf.poverty_forecast(load_clean_values(spark, root), predict_end)
+    return pf.poverty_forecast(poverty_inputs(spark, root), predict_end)
 
 
 def _reported(clean: DataFrame) -> DataFrame:
@@ -56,21 +72,21 @@ def _reported(clean: DataFrame) -> DataFrame:
 
 
 def headcount_vs_reported(spark: SparkSession, root: str) -> DataFrame:
-    clean = load_clean_values(spark, root)
+    clean = poverty_inputs(spark, root)
     return poverty.compare_headcount(pf.poverty_forecast(clean), _reported(clean))
 
 
 def headcount_gap_summary(spark: SparkSession, root: str) -> DataFrame:
-    clean = load_clean_values(spark, root)
+    clean = poverty_inputs(spark, root)
     return summaries.headcount_gap(pf.poverty_forecast(clean), _reported(clean))
 
 
 def poverty_growth_elasticity(spark: SparkSession, root: str) -> DataFrame:
-    return poverty.growth_elasticity(pf.poverty_forecast(load_clean_values(spark, root)))
+    return poverty.growth_elasticity(pf.poverty_forecast(poverty_inputs(spark, root)))
 
 
 def poor_population_by_region(spark: SparkSession, root: str) -> DataFrame:
-    clean = load_clean_values(spark, root)
+    clean = poverty_inputs(spark, root)
     population = clean.filter(F.col("series_code") == POPULATION_CODE).select("area_name", "period", "value")
     return summaries.poor_population_by_region(
         pf.poverty_forecast(clean), population, tables.areas(spark, root)
@@ -85,4 +101,4 @@ def region_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def area_profile(spark: SparkSession, root: str) -> DataFrame:
     clean = load_clean_values(spark, root)
-    return summaries.area_profile(tables.areas(spark, root), clean, pf.aligned_shares(clean), INCOME_CODE)
+    return summaries.area_profile(tables.areas(spark, root), clean, INCOME_CODE, pf.SHARE_CODES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import panel, segments, trend
 from panelcast.plans import trend_forecast as tf
@@ -20,17 +21,23 @@ def top_breaks(spark: SparkSession, root: str, max_breaks: int = 5) -> DataFrame
 
 
 def segment_bounds(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
-    series = load_series(spark, root)
-    breaks = segments.top_breaks(segments.break_scores(panel.index_series(series)), max_breaks=max_breaks)
-    return segments.segment_bounds(breaks, panel.series_extent(series), min_length=min_length)
+    """Kept segment ranges, from the one-pass segmentation (agrees with ``segments.segment_bounds``)."""
+    frame = _segmented(spark, root, max_breaks, min_length)
+    return frame.groupBy(*KEYS, "segment").agg(
+        F.min("idx").alias("start_idx"), (F.max("idx") + 1).cast("int").alias("end_idx")
+    )
 
 
 def segment_assignment(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """Segment of every observation, from the one-pass segmentation (agrees with ``segments.assign_segments``)."""
+    return _segmented(spark, root, max_breaks, min_length).select(*KEYS, "period", "idx", "segment", "value")
+
+
+def break_scores_and_bounds(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """Segment ranges built step by step: index, score, top-k, prune (``segments`` operators)."""
     series = load_series(spark, root)
-    indexed = panel.index_series(series)
-    breaks = segments.top_breaks(segments.break_scores(indexed), max_breaks=max_breaks)
-    bounds = segments.segment_bounds(breaks, panel.series_extent(series), min_length=min_length)
-    return segments.assign_segments(indexed, bounds)
+    breaks = segments.top_breaks(segments.break_scores(panel.index_series(series)), max_breaks=max_breaks)
+    return segments.segment_bounds(breaks, panel.series_extent(series), min_length=min_length)
 
 
 def _segmented(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:

@@ -51,6 +51,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base.rstrip("/"), *parts) if parts else base
 
 
+def checkpointed(df):
+    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
+
+    Use it where several branches of one job read the same costly input: the
+    branches then read the stored rows instead of recomputing them, and a lost
+    executor does not force a recomputation from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job``, unique to that run."""
     return shared_dir(spark, "panelcast", job, uuid.uuid4().hex)
