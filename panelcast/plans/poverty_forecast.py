@@ -73,3 +73,24 @@ def poverty_forecast(
     ).join(sigma_all, [*KEYS, "period"], "left")
     scored = poverty.poverty_headcounts(poverty.poverty_scores(rows, poverty_line=poverty_line))
     return scored.select(*KEYS, "period", "kind", "income", "sigma", "headcount_pct")
+
+
+def poverty_outlook(forecast: DataFrame) -> DataFrame:
+    """Per area: the headcount of the last history year against the last projected year.
+
+    ``change_pp`` is the projected minus the last modelled headcount, in percentage
+    points; the projection columns are null when an area has no forecast years.
+    """
+    hist = F.col("kind") == "history"
+    last_hist = F.max_by(F.struct("period", "headcount_pct"), F.when(hist, F.col("period")))
+    last_fc = F.max_by(F.struct("period", "headcount_pct"), F.when(~hist, F.col("period")))
+    per_area = forecast.groupBy(*KEYS).agg(last_hist.alias("_h"), last_fc.alias("_f"),
+                                           F.max(F.when(~hist, F.col("period"))).alias("_fp"))
+    return per_area.select(
+        *KEYS,
+        F.col("_h.period").alias("last_history_period"),
+        F.col("_h.headcount_pct").alias("last_history_headcount"),
+        F.col("_fp").alias("horizon_period"),
+        F.when(F.col("_fp").isNotNull(), F.col("_f.headcount_pct")).alias("horizon_headcount"),
+        F.when(F.col("_fp").isNotNull(), F.col("_f.headcount_pct") - F.col("_h.headcount_pct")).alias("change_pp"),
+    )

@@ -102,3 +102,7 @@ def region_totals(spark: SparkSession, root: str) -> DataFrame:
 def area_profile(spark: SparkSession, root: str) -> DataFrame:
     clean = load_clean_values(spark, root)
     return summaries.area_profile(tables.areas(spark, root), clean, INCOME_CODE, pf.SHARE_CODES)
+
+
+def poverty_outlook(spark: SparkSession, root: str, predict_end: int = 2025) -> DataFrame:
+    return pf.poverty_outlook(pf.poverty_forecast(poverty_inputs(spark, root), predict_end))

@@ -99,3 +99,33 @@ def breakpoint_year_counts(series: DataFrame, keys: Sequence[str] = SERIES_KEY,
     frame = segment_frame(series, keys, max_breaks, min_length)
     starts = frame.filter(F.col("segment") > 0).groupBy(*keys, "segment").agg(F.min("period").alias("period"))
     return starts.groupBy(by, "period").agg(F.count("*").alias("n_series"))
+
+
+def trend_summary(series: DataFrame, keys: Sequence[str] = SERIES_KEY, predict_end=2015,
+                  max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """One headline row per series: length, number of segments and the last segment's line.
+
+    ``forecast_end`` is the last segment's line at ``predict_end`` when that is
+    after the last observation, else null. Grouping reuses the series
+    partitioning of the segmentation pass, so it adds no shuffle.
+    """
+    keys = list(keys)
+    frame = segment_frame(series, keys, max_breaks, min_length)
+    last = F.max_by(F.struct("segment", "first_period", "slope", "intercept"), "segment")
+    per_series = frame.groupBy(*keys).agg(
+        F.count("*").alias("n_obs"),
+        F.max("period").alias("last_period"),
+        last.alias("_l"),
+    )
+    pe = col_or_lit(predict_end)
+    end = F.col("_l.intercept") + F.col("_l.slope") * pe.cast("double")
+    return per_series.select(
+        *keys,
+        "n_obs",
+        (F.col("_l.segment") + 1).cast("int").alias("n_segments"),
+        F.col("_l.first_period").alias("last_segment_start"),
+        "last_period",
+        F.col("_l.slope").alias("last_slope"),
+        F.col("_l.intercept").alias("last_intercept"),
+        F.when(F.col("last_period") < pe, end).alias("forecast_end"),
+    )

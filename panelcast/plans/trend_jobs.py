@@ -82,3 +82,7 @@ def forecast_accuracy_by_series(spark: SparkSession, root: str) -> DataFrame:
 
 def breakpoint_year_counts(spark: SparkSession, root: str) -> DataFrame:
     return tf.breakpoint_year_counts(load_series(spark, root))
+
+
+def trend_summary(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    return tf.trend_summary(load_series(spark, root), KEYS, predict_end)
