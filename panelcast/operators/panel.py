@@ -84,6 +84,15 @@ def align_indicators(
     return aligned
 
 
+def align_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Pairs two derived series point by point on their key and period.
+
+    Rows are matched on values, never on position, so differing gaps or row
+    order cannot misalign them.
+    """
+    return left.join(right, [*keys, "period"], how)
+
+
 def series_extent(series: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Per series: number of observations, first and last period, first forecast period."""
     return series.groupBy(*keys).agg(

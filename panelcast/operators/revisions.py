@@ -55,11 +55,18 @@ def panel_as_of(observations: DataFrame, as_of: str | datetime) -> DataFrame:
     return current_panel(observations.filter(F.col("received_at") <= as_of_timestamp(as_of)))
 
 
-def clean_values(panel: DataFrame) -> DataFrame:
-    """The non-missing values of the current panel."""
-    return panel.filter(F.col("value").isNotNull()).select(
-        "area_name", "series_code", "period", "series_name", "value"
-    )
+def clean_values(panel: DataFrame, drop_missing: bool = True) -> DataFrame:
+    """Panel rows with values read as numbers; with ``drop_missing``, missing ones dropped.
+
+    Values of the current panel are already numbers (the merge reads them by the
+    number rule); a panel that still holds text, such as a freshly unpivoted wide
+    file, is read here the same way.
+    """
+    value = F.col("value")
+    if dict(panel.dtypes).get("value") == "string":
+        value = parse_number(value)
+    out = panel.select("area_name", "series_code", "period", "series_name", value.alias("value"))
+    return out.filter(F.col("value").isNotNull()) if drop_missing else out
 
 
 def release_revisions(observations: DataFrame) -> DataFrame:

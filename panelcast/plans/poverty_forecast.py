@@ -70,7 +70,7 @@ def poverty_forecast(
     rows = trend.select(
         *KEYS, "period", "kind",
         F.when(F.col("kind") == "history", F.col("observed")).otherwise(F.col("estimate")).alias("income"),
-    ).join(sigma_all, [*KEYS, "period"], "left")
+    ).transform(lambda r: panel.align_series(r, sigma_all, KEYS, "left"))
     scored = poverty.poverty_headcounts(poverty.poverty_scores(rows, poverty_line=poverty_line))
     return scored.select(*KEYS, "period", "kind", "income", "sigma", "headcount_pct")
 

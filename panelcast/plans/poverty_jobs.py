@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import poverty, summaries
+from panelcast.operators import panel, poverty, summaries
 from panelcast.plans import poverty_forecast as pf
 from panelcast.plans.panel_jobs import (
     INCOME_CODE,
@@ -52,7 +52,7 @@ def _scored(spark: SparkSession, root: str, poverty_line: float = 730.0) -> Data
     clean = poverty_inputs(spark, root)
     sig = pf.sigma_at_income_years(clean)
     income = pf.income_series(clean).withColumnRenamed("value", "income")
-    return poverty.poverty_scores(sig.join(income, ["area_name", "period"]), poverty_line=poverty_line)
+    return poverty.poverty_scores(panel.align_series(sig, income, ["area_name"]), poverty_line=poverty_line)
 
 
 def poverty_scores(spark: SparkSession, root: str) -> DataFrame:
