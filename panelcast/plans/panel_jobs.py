@@ -15,10 +15,12 @@ SHARE_CODES = ("ISH.QNT.1", "ISH.QNT.2", "ISH.QNT.3", "ISH.QNT.4", "ISH.QNT.5")
 
 
 def load_current_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The current panel merged from the store's revision feed."""
     return revisions.current_panel(tables.observations(spark, root))
 
 
 def load_clean_values(spark: SparkSession, root: str) -> DataFrame:
+    """The clean values of the store's current panel."""
     return revisions.clean_values(load_current_panel(spark, root))
 
 
@@ -28,14 +30,17 @@ def load_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_panel(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (area, indicator, year): the latest-published record's name, release and value as a number."""
     return load_current_panel(spark, root)
 
 
 def clean_values(spark: SparkSession, root: str) -> DataFrame:
+    """The current panel's rows whose value is a number: the input of every analysis."""
     return load_clean_values(spark, root)
 
 
 def panel_as_of(spark: SparkSession, root: str, as_of: str = "2007-06-30 00:00:00") -> DataFrame:
+    """The current panel as known at ``as_of``, from the records received by then."""
     return revisions.panel_as_of(tables.observations(spark, root), as_of)
 
 
@@ -46,32 +51,39 @@ def select_series_range(
     start: int = 1985,
     end: int = 2000,
 ) -> DataFrame:
+    """One indicator's clean values for every area within an inclusive year range."""
     chosen = panel.select_series(load_clean_values(spark, root), series=[series_name], start=start, end=end)
     return chosen.select("area_name", "series_name", "period", "value")
 
 
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: number of observations, first and last year, first forecast year."""
     return panel.series_extent(load_series(spark, root))
 
 
 def ordered_series_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first ``n`` observations of every series in year order, with their positions."""
     head = panel.ordered_series(load_series(spark, root), limit=n)
     return head.select("area_name", "series_name", "pos", "period", "value")
 
 
 def growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage change of every series between consecutive observations."""
     return panel.growth_rates(load_series(spark, root))
 
 
 def gap_filled_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Every series with the missing years inside its span filled by linear interpolation."""
     return fill.gap_fill(load_series(spark, root))
 
 
 def latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent clean value of every indicator of every area, with its release."""
     usable = load_current_panel(spark, root).filter(F.col("value").isNotNull())
     return panel.latest_values(usable)
 
 
 def quintile_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """The five income-share indicators side by side per area and year, complete survey years only."""
     cols = {code: f"q{i + 1}" for i, code in enumerate(SHARE_CODES)}
     return panel.align_indicators(load_clean_values(spark, root), cols)

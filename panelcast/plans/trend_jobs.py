@@ -13,10 +13,12 @@ KEYS = list(panel.SERIES_KEY)
 
 
 def break_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The break score of every position from 2 on of every series."""
     return segments.break_scores(panel.index_series(load_series(spark, root)))
 
 
 def top_breaks(spark: SparkSession, root: str, max_breaks: int = 5) -> DataFrame:
+    """The ``max_breaks`` highest-scoring break candidates of every series, ranked."""
     return segments.top_breaks(break_scores(spark, root), max_breaks=max_breaks)
 
 
@@ -33,7 +35,7 @@ def segment_assignment(spark: SparkSession, root: str, max_breaks: int = 5, min_
     return _segmented(spark, root, max_breaks, min_length).select(*KEYS, "period", "idx", "segment", "value")
 
 
-def break_scores_and_bounds(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+def segment_bounds_stepwise(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
     """Segment ranges built step by step: index, score, top-k, prune (``segments`` operators)."""
     series = load_series(spark, root)
     breaks = segments.top_breaks(segments.break_scores(panel.index_series(series)), max_breaks=max_breaks)
@@ -45,14 +47,17 @@ def _segmented(spark: SparkSession, root: str, max_breaks: int = 5, min_length:
 
 
 def segment_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment: count, span, means and the centred sums of its least-squares line."""
     return trend.segment_stats(_segmented(spark, root))
 
 
 def segment_models(spark: SparkSession, root: str) -> DataFrame:
+    """The least-squares line of value on year of every segment: the trend model table."""
     return trend.fit_segments(_segmented(spark, root))
 
 
 def fitted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every observation next to its segment line's value at its year."""
     frame = _segmented(spark, root)
     return frame.select(
         *KEYS, "period", "segment", frame["value"].alias("observed"), trend.line_at("period").alias("fitted")
@@ -60,29 +65,36 @@ def fitted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trend_extrapolation(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """The last segment's line over the years after each series' last observation up to ``predict_end``."""
     out = tf.trend_forecast(load_series(spark, root), KEYS, predict_end)
     return out.filter(out["kind"] == "forecast").select(*KEYS, "period", "segment", "estimate")
 
 
 def trend_forecast(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """History and forecast rows of the segmented trend of every series, to ``predict_end``."""
     return tf.trend_forecast(load_series(spark, root), KEYS, predict_end, 5, 3)
 
 
 def trend_vs_observed(spark: SparkSession, root: str) -> DataFrame:
+    """Trend estimates and observations of every series stacked in one labelled table."""
     return trend.compare_trend(trend_forecast(spark, root))
 
 
 def trend_backtest(spark: SparkSession, root: str, holdout: int = 3) -> DataFrame:
+    """Forecasts of each series' last ``holdout`` observations from a fit without them."""
     return tf.trend_backtest(load_series(spark, root), KEYS, holdout, 5, 3)
 
 
 def forecast_accuracy_by_series(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest error of the segmented trend per indicator (MAE and MAPE)."""
     return tf.forecast_accuracy(trend_backtest(spark, root))
 
 
 def breakpoint_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per indicator and year, how many series start a new trend segment there."""
     return tf.breakpoint_year_counts(load_series(spark, root))
 
 
 def trend_summary(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """One headline row per series of the segmented trend."""
     return tf.trend_summary(load_series(spark, root), KEYS, predict_end)

@@ -16,18 +16,22 @@ from panelcast.sources import tables, wide_csv
 
 
 def wide_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every well-formed bulk CSV data line split into its forty text fields."""
     return wide_csv.fields(tables.wide_lines(spark, root))
 
 
 def unpivot_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Every parsed bulk line turned into one row per year cell, cell text kept as is."""
     return wide_csv.unpivot_fields(wide_fields(spark, root))
 
 
 def wide_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk CSV data lines that are not forty well-formed fields, with file and line number."""
     return wide_csv.quarantine(tables.wide_lines(spark, root))
 
 
 def wide_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk CSV data lines that occur more than once, with their first file and line."""
     lines = wide_csv.data_lines(tables.wide_lines(spark, root))
     grouped = lines.groupBy("line").agg(
         F.count("*").alias("copies"), F.min(F.struct("file_name", "line_no")).alias("_first")
