@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import panel, segments, trend
 from panelcast.plans import trend_forecast as tf
+from panelcast.plans import vintages
 from panelcast.plans.panel_jobs import load_series
+from panelcast.sources import tables
 
 KEYS = list(panel.SERIES_KEY)
 
@@ -98,3 +100,9 @@ def breakpoint_year_counts(spark: SparkSession, root: str) -> DataFrame:
 def trend_summary(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
     """One headline row per series of the segmented trend."""
     return tf.trend_summary(load_series(spark, root), KEYS, predict_end)
+
+
+def forecast_vintage_change(spark: SparkSession, root: str, as_of: str = "2007-06-30 00:00:00",
+                            predict_end: int = 2015) -> DataFrame:
+    """Per series, the trend forecast at ``predict_end`` from the panel known at ``as_of`` and from today's."""
+    return vintages.forecast_vintage_change(tables.observations(spark, root), as_of, predict_end)
