@@ -14,7 +14,9 @@ Take one series in period order, positions ``i = 0 .. n-1``, values ``y``.
 
 The step-by-step operators below each produce one table of that chain.
 ``segment_frame`` computes the whole chain as window functions over the series
-key in one pass: one shuffle and a few local sorts, with no join.
+key in one pass: one shuffle and three local sorts, with no join. Because a
+series has at most ``max_breaks`` candidates, pruning and segment numbering are
+done on a small per-series array of candidate positions.
 """
 
 from __future__ import annotations
@@ -127,11 +129,17 @@ def segment_frame(
     df = df.withColumn("_score", F.when((idx >= 2) & F.col("_fit"), score_expr(keys)))
     by_score = Window.partitionBy(*keys).orderBy(F.col("_score").desc_nulls_last(), idx)
     df = df.withColumn("_cand", F.col("_score").isNotNull() & (F.row_number().over(by_score) <= max_breaks))
-    later = Window.partitionBy(*keys).orderBy(idx.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    next_bound = F.coalesce(F.min(F.when(F.col("_cand"), idx)).over(later), F.col("n"))
-    is_start = (idx == 0) | (F.col("_cand") & (next_bound - idx >= min_length))
-    running = by_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("segment", (F.sum(is_start.cast("int")).over(running) - 1).cast("int"))
+    # The candidates of a series are at most max_breaks positions, so each row can
+    # hold them as a small sorted array; the window needs no ordering of its own.
+    cands = F.array_sort(F.collect_list(F.when(F.col("_cand"), idx)).over(whole))
+    df = df.withColumn("_cands", cands)
+    n = F.col("n")
+    kept = F.filter(
+        F.col("_cands"),
+        lambda b, i: F.coalesce(F.try_element_at(F.col("_cands"), i + 2), n) - b >= min_length,
+    )
+    # segment = number of kept boundaries after 0 that lie at or before the row
+    df = df.withColumn("segment", F.size(F.filter(kept, lambda b: b <= idx)).cast("int"))
     seg = Window.partitionBy(*keys, "segment")
     x = F.when(F.col("_fit"), F.col("period").cast("double"))
     y = F.when(F.col("_fit"), F.col("value"))
@@ -142,4 +150,4 @@ def segment_frame(
         F.max(F.when(F.col("_fit"), F.col("period"))).over(seg).alias("last_period"),
         F.regr_slope(y, x).over(seg).alias("slope"),
         F.regr_intercept(y, x).over(seg).alias("intercept"),
-    ).drop("_score", "_cand")
+    ).drop("_score", "_cand", "_cands")
