@@ -110,9 +110,10 @@ def segment_frame(
     """Every row of every series with its position, segment and segment line, in one pass.
 
     Adds ``idx``, ``n`` (rows used for fitting), ``segment``, ``seg_n``,
-    ``first_period``, ``last_period``, ``slope`` and ``intercept`` to each row. The
-    line is the least-squares fit of value on period over the segment; slope and
-    intercept are null for a one-point segment.
+    ``first_period``, ``last_period``, ``slope`` and ``intercept`` to each row, and
+    the segment's ``seg_mean_x``, ``seg_sxx``, ``seg_sxy`` and ``seg_syy`` (centred
+    sums, for error estimates). The line is the least-squares fit of value on
+    period over the segment; slope and intercept are null for a one-point segment.
 
     ``fit`` is an optional boolean column marking the rows to fit on; they must be
     the first rows of each series in period order. The remaining rows fall into
@@ -150,4 +151,8 @@ def segment_frame(
         F.max(F.when(F.col("_fit"), F.col("period"))).over(seg).alias("last_period"),
         F.regr_slope(y, x).over(seg).alias("slope"),
         F.regr_intercept(y, x).over(seg).alias("intercept"),
+        F.avg(x).over(seg).alias("seg_mean_x"),
+        F.regr_sxx(y, x).over(seg).alias("seg_sxx"),
+        F.regr_sxy(y, x).over(seg).alias("seg_sxy"),
+        F.regr_syy(y, x).over(seg).alias("seg_syy"),
     ).drop("_score", "_cand", "_cands")

@@ -40,6 +40,7 @@ n_i AS (
     SELECT area_name, series_name, segment, count(*) AS n, min(period) AS first_period, max(period) AS last_period,
            avg(period::DOUBLE) AS mean_x, avg(value) AS mean_y,
            regr_sxx(value, period::DOUBLE) AS sxx, regr_sxy(value, period::DOUBLE) AS sxy,
+           regr_syy(value, period::DOUBLE) AS syy,
            CASE WHEN regr_sxx(value, period::DOUBLE) > 0
                 THEN regr_sxy(value, period::DOUBLE) / regr_sxx(value, period::DOUBLE) END AS slope,
            CASE WHEN regr_sxx(value, period::DOUBLE) > 0
@@ -94,6 +95,7 @@ t_i AS (
     SELECT area_name, series_name, segment, count(*) AS n, min(period) AS first_period, max(period) AS last_period,
            avg(period::DOUBLE) AS mean_x, avg(value) AS mean_y,
            regr_sxx(value, period::DOUBLE) AS sxx, regr_sxy(value, period::DOUBLE) AS sxy,
+           regr_syy(value, period::DOUBLE) AS syy,
            CASE WHEN regr_sxx(value, period::DOUBLE) > 0
                 THEN regr_sxy(value, period::DOUBLE) / regr_sxx(value, period::DOUBLE) END AS slope,
            CASE WHEN regr_sxx(value, period::DOUBLE) > 0

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.stats import prediction_half_width, t_quantile_975
 from panelcast.operators.panel import SERIES_KEY, col_or_lit
 from panelcast.operators.segments import segment_frame
 from panelcast.operators.trend import line_at
@@ -129,3 +130,34 @@ def trend_summary(series: DataFrame, keys: Sequence[str] = SERIES_KEY, predict_e
         F.col("_l.intercept").alias("last_intercept"),
         F.when(F.col("last_period") < pe, end).alias("forecast_end"),
     )
+
+
+def trend_forecast_intervals(series: DataFrame, keys: Sequence[str] = SERIES_KEY, predict_end=2015,
+                             max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """Forecast rows of every series with a 95% prediction interval from the last segment's fit.
+
+    ``keys, period, segment, estimate, lower, upper, n_fit``. The interval is the
+    ordinary least-squares prediction interval of the last segment's line (Student
+    t with ``n_fit - 2`` degrees of freedom); it is null when that segment has
+    fewer than three points. It describes the scatter around the last segment
+    only and does not cover a future change of trend.
+    """
+    keys = list(keys)
+    frame = segment_frame(series, keys, max_breaks, min_length)
+    pe = col_or_lit(predict_end)
+    last = frame.filter((F.col("idx") == F.col("n") - 1) & pe.isNotNull() & (F.col("period") < pe))
+    sse = F.col("seg_syy") - F.col("slope") * F.col("seg_sxy")
+    rows = last.select(
+        *keys, "segment", "slope", "intercept", "seg_mean_x", "seg_sxx",
+        F.col("seg_n").alias("n_fit"), sse.alias("_sse"),
+        F.explode(F.sequence(F.col("period") + 1, pe)).alias("period"),
+    )
+    estimate = line_at("period")
+    half = prediction_half_width(
+        t_quantile_975(F.col("n_fit") - 2), F.col("_sse"), F.col("n_fit"), F.col("seg_sxx"),
+        F.col("period").cast("double"), F.col("seg_mean_x"),
+    )
+    return rows.select(
+        *keys, "period", "segment", estimate.alias("estimate"),
+        (estimate - half).alias("lower"), (estimate + half).alias("upper"), "n_fit",
+    )

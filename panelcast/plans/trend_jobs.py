@@ -106,3 +106,8 @@ def forecast_vintage_change(spark: SparkSession, root: str, as_of: str = "2007-0
                             predict_end: int = 2015) -> DataFrame:
     """Per series, the trend forecast at ``predict_end`` from the panel known at ``as_of`` and from today's."""
     return vintages.forecast_vintage_change(tables.observations(spark, root), as_of, predict_end)
+
+
+def trend_forecast_intervals(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """Forecast rows of every series with a 95% prediction interval from the last segment's fit."""
+    return tf.trend_forecast_intervals(load_series(spark, root), KEYS, predict_end)
