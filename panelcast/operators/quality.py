@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import is_number
-from panelcast.session import checkpointed
+from panelcast.session import broadcast_if_small, checkpointed
 
 
 def duplicate_records(observations: DataFrame) -> DataFrame:
@@ -47,11 +47,11 @@ def unknown_keys(observations: DataFrame, areas: DataFrame, indicators: DataFram
 
     ``area``: an area name not in ``areas``; ``series``: a code not in
     ``indicators``; ``name``: a code whose name differs from the catalog's. The
-    catalog is a fixed list of about a hundred indicators that does not grow
-    with the data, so it is broadcast. The feed is scanned once: its counts per
+    catalog is a short list of indicators that does not grow with the data; it
+    is broadcast once its size is checked. The feed is scanned once: its counts per
     distinct key are checkpointed and all three checks read them.
     """
-    catalog = F.broadcast(indicators.select("series_code", F.col("series_name").alias("_catalog_name")))
+    catalog = broadcast_if_small(indicators.select("series_code", F.col("series_name").alias("_catalog_name")))
     # one row per distinct (area, code, name): small, and read by all three checks,
     # so it is computed once rather than once per check
     counts = checkpointed(
@@ -120,7 +120,7 @@ def request_validation(requests: DataFrame, areas: DataFrame, indicators: DataFr
 
     exact = areas.select(F.col("area_name").alias("_a")).distinct()
     near = areas.select(F.lower(F.trim(F.col("area_name"))).alias("_near")).distinct()
-    names = F.broadcast(indicators.select(F.col("series_name").alias("_s")).distinct())
+    names = broadcast_if_small(indicators.select(F.col("series_name").alias("_s")).distinct())
     checked = (
         with_first.join(exact, F.col("area_name") == F.col("_a"), "left")
         .join(near, F.lower(F.trim(F.col("area_name"))) == F.col("_near"), "left")

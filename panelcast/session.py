@@ -53,6 +53,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base.rstrip("/"), *parts) if parts else base
 
 
+def broadcast_if_small(df, max_rows: int = 100_000):
+    """``df`` marked for broadcast only when it is proven small, else left to the planner.
+
+    At most ``max_rows + 1`` rows are counted, so the check itself stays cheap;
+    a larger table falls back to Spark's own choice (a shuffled join, or a
+    broadcast that adaptive execution picks from measured sizes).
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def checkpointed(df):
     """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
 
