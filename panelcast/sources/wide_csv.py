@@ -121,6 +121,8 @@ def read_wide_csv(spark: SparkSession, path: str, n_periods: int = N_PERIODS, he
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -133,6 +135,8 @@ def read_wide_table(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -141,7 +145,8 @@ def read_wide_table(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_wide_csv(wide: DataFrame, path: str) -> None:
     """Write a wide table as CSV with a header line; fields with commas or quotes are quoted.
 
-    Inner quotes are doubled. A rerun replaces the earlier output.
+    Inner quotes are doubled and spaces around values are kept, so names
+    round-trip exactly. A rerun replaces the earlier output.
     """
     (
         wide.write.mode("overwrite")
@@ -149,5 +154,7 @@ def write_wide_csv(wide: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -90,7 +90,7 @@ def test_wide_export_round_trip(spark, tmp_path):
 
     panel = spark.createDataFrame(
         [("Borea, Rep.", "B.2", 1972, 'Output, PPP "real"', 1.5), ("Borea, Rep.", "B.2", 1974, 'Output, PPP "real"', None),
-         ("Aland", "A.1", 1973, "Plain rate", 2.0)],
+         ("Aland", "A.1", 1973, "Plain rate", 2.0), (" Spaced ", "A.1", 1972, "Plain rate", 3.0)],
         "area_name string, series_code string, period int, series_name string, value double")
     cat = spark.createDataFrame([("B.2", 'Output, PPP "real"'), ("A.1", "Plain rate")], "series_code string, series_name string")
     wide = panel_to_wide(panel, cat, 1972, 3)
@@ -101,6 +101,8 @@ def test_wide_export_round_trip(spark, tmp_path):
     back = wide_csv.read_wide_csv(spark, out, n_periods=0).collect()
     names = {(r.f0, r.f2) for r in back}
     assert ("Borea, Rep.", 'Output, PPP "real"') in names
+    typed = wide_csv.read_wide_table(spark, out, wide.schema)
+    assert sorted(tuple(r) for r in typed.collect()) == sorted(tuple(r) for r in wide.collect())
 
 
 def test_read_wide_csv_file(spark, tmp_path):
