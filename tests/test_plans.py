@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.plans import panel_jobs, poverty_jobs, quality_jobs, request_jobs, trend_jobs, wide_jobs
 
@@ -44,3 +45,41 @@ def test_trend_pass_shuffles_once_after_the_merge(spark, data_dir):
     p = df._jdf.queryExecution().executedPlan().toString()
     assert p.count("Exchange hashpartitioning") == 2, p
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" not in p
+
+
+def _partial_before_exchange(p: str, func: str) -> bool:
+    """True when a partial aggregate of ``func`` sits below (is planned before) an exchange."""
+    lines = p.splitlines()
+    for i, line in enumerate(lines):
+        if f"partial_{func}" in line:
+            return any("Exchange hashpartitioning" in above for above in lines[:i])
+    return False
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert _partial_before_exchange(plan(panel_jobs.current_panel(spark, root)), "max_by")
+    from panelcast.sources import tables, wide_csv
+
+    assert _partial_before_exchange(plan(wide_csv.long_panel(tables.wide_lines(spark, root))), "min")
+    assert _partial_before_exchange(plan(quality_jobs.duplicate_observations(spark, root)), "count")
+
+
+def test_heavily_repeated_key_merges_to_one_row(spark):
+    from datetime import datetime
+
+    from panelcast.operators.revisions import current_panel
+
+    t = datetime(2006, 4, 1)
+    # made-up feed: one record delivered 20,000 times next to a few ordinary ones
+    hot = spark.range(20000).selectExpr(
+        "7 as obs_id", "'Hot' as area_name", "'C.1' as series_code", "'N' as series_name", "2000 as period",
+        "'1.5' as value", "'RA' as release")
+    rows = hot.unionByName(spark.range(5).selectExpr(
+        "id as obs_id", "'Cold' as area_name", "'C.1' as series_code", "'N' as series_name",
+        "cast(2000 + id as int) as period", "cast(id as string) as value", "'RA' as release"))
+    rows = rows.withColumn("published_at", F.lit(t).cast("timestamp_ntz")).withColumn(
+        "received_at", F.lit(t).cast("timestamp_ntz")).repartition(8)
+    out = current_panel(rows).collect()
+    assert len(out) == 6
+    assert [r.value for r in out if r.area_name == "Hot"] == [1.5]
