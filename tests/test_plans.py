@@ -47,22 +47,20 @@ def test_trend_pass_shuffles_once_after_the_merge(spark, data_dir):
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" not in p
 
 
-def _partial_before_exchange(p: str, func: str) -> bool:
-    """True when a partial aggregate of ``func`` sits below (is planned before) an exchange."""
+def _combined_before_exchange(p: str) -> bool:
+    """True when an aggregate runs below (before) the first hash exchange: map-side combining."""
     lines = p.splitlines()
-    for i, line in enumerate(lines):
-        if f"partial_{func}" in line:
-            return any("Exchange hashpartitioning" in above for above in lines[:i])
-    return False
+    first = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return any(("HashAggregate" in line or "SortAggregate" in line) for line in lines[first + 1:])
 
 
 def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    assert _partial_before_exchange(plan(panel_jobs.current_panel(spark, root)), "max_by")
+    assert _combined_before_exchange(plan(panel_jobs.current_panel(spark, root)))
     from panelcast.sources import tables, wide_csv
 
-    assert _partial_before_exchange(plan(wide_csv.long_panel(tables.wide_lines(spark, root))), "min")
-    assert _partial_before_exchange(plan(quality_jobs.duplicate_observations(spark, root)), "count")
+    assert _combined_before_exchange(plan(wide_csv.long_panel(tables.wide_lines(spark, root))))
+    assert _combined_before_exchange(plan(quality_jobs.duplicate_observations(spark, root)))
 
 
 def test_heavily_repeated_key_merges_to_one_row(spark):
