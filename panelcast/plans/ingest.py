@@ -34,3 +34,9 @@ def read_ingested(spark: SparkSession, result: IngestResult) -> DataFrame:
     return panel_store.read_panel(spark, result.panel_path).select(
         "area_name", "series_code", "series_name", "period", "value"
     )
+
+
+def ingest_files(spark: SparkSession, csv_path: str, out_dir: str, first_period: int = wide_csv.FIRST_PERIOD,
+                 n_periods: int = wide_csv.N_PERIODS, partition_by: tuple[str, ...] = ()) -> IngestResult:
+    """Ingest the bulk CSV files under ``csv_path``: quarantine and long panel under ``out_dir``."""
+    return ingest(wide_csv.read_wide_files(spark, csv_path), out_dir, first_period, n_periods, partition_by)

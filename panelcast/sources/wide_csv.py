@@ -14,7 +14,7 @@ with their file and line number instead of shifting or cutting fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,32 @@ def period_columns(first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS)
     return {f"f{i}": first_period + i - 1 for i in range(1, n_periods + 1)}
 
 
+def file_lines(files: DataFrame, file_name: Column | str = "file_name", content: Column | str = "content") -> DataFrame:
+    """Lines of whole files with their 1-based numbers: ``file_name, line_no, line``.
+
+    ``files`` holds one row per file with its whole text. A final line break ends
+    the last line rather than starting an empty one.
+    """
+    text = F.col(content) if isinstance(content, str) else content
+    name = F.col(file_name) if isinstance(file_name, str) else file_name
+    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
+def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk CSV files under ``path`` as numbered lines ``file_name, line_no, line``.
+
+    Each file is read whole (it must stay under 2 GB), so every line keeps its
+    number within its file and each file's header can be skipped exactly.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
+    )
+    return file_lines(files)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's header, with one trailing carriage return removed."""
     return lines.filter(F.col("line_no") > 1).select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,19 +32,6 @@ def watch_wide_files(spark: SparkSession, folder: str, files_per_batch: int | No
     return reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
-def file_lines(files: DataFrame, file_name: Column | str = "file_name", content: Column | str = "content") -> DataFrame:
-    """Lines of each file with their 1-based numbers: ``file_name, line_no, line``.
-
-    A final line break ends the last line rather than starting an empty one.
-    """
-    text = F.col(content) if isinstance(content, str) else content
-    name = F.col(file_name) if isinstance(file_name, str) else file_name
-    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
 def _deduplicated_lines(lines: DataFrame) -> DataFrame:
     flagged = wide_csv.flag_lines(wide_csv.data_lines(lines))
     key = F.when(F.col("valid"), F.concat(F.lit("v"), F.col("line"))).otherwise(
@@ -67,7 +54,7 @@ def _write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def start_wide_ingest(files: DataFrame, out_dir: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Start ingesting a stream of whole files (``file_name, content``) into ``out_dir``."""
-    lines = _deduplicated_lines(file_lines(files))
+    lines = _deduplicated_lines(wide_csv.file_lines(files))
     return (
         lines.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, out_dir))
         .option("checkpointLocation", checkpoint_path)

@@ -90,3 +90,20 @@ def test_panel_store_round_trip_and_ingest_rerun(spark, tmp_path):
         result = ingest_plan.ingest(lines, out)
     assert ingest_plan.read_ingested(spark, result).count() == 36
     assert spark.read.parquet(result.quarantine_path).count() == 1
+
+
+def test_ingest_files_from_a_folder(spark, tmp_path):
+    folder = tmp_path / "bulk"
+    folder.mkdir()
+    header = "row," + ",".join(f"Y{y}" for y in range(1972, 2008)) + ",Area,Code,Name"
+    good = "0," + ",".join(["2.5"] * 35 + [".."]) + ',"Borea, Rep.",B.2,"Output, ""real"""'
+    # made-up files: one with a cut-short line and carriage returns, one repeating a line
+    (folder / "a.csv").write_text("\r\n".join([header, good, "1,2,3"]) + "\r\n")
+    (folder / "b.csv").write_text("\n".join([header, good]) + "\n")
+    result = ingest_plan.ingest_files(spark, str(folder), str(tmp_path / "out"))
+    panel = ingest_plan.read_ingested(spark, result).collect()
+    assert len(panel) == 36
+    assert {r.area_name for r in panel} == {"Borea, Rep."} and {r.series_name for r in panel} == {'Output, "real"'}
+    assert sum(r.value is None for r in panel) == 1
+    bad = spark.read.parquet(result.quarantine_path).collect()
+    assert [(r.file_name, r.line_no, r.line) for r in bad] == [("a.csv", 3, "1,2,3")]
