@@ -14,13 +14,14 @@ with their file and line number instead of shifting or cutting fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions import csv_fields
 from panelcast.functions.numbers import parse_number
 from panelcast.operators.panel import unpivot_periods
+from panelcast.session import broadcast_if_small
 
 N_FIELDS = 40
 FIRST_PERIOD = 1972
@@ -55,13 +56,28 @@ def file_lines(files: DataFrame, file_name: Column | str = "file_name", content:
 def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
     """Bulk CSV files under ``path`` as numbered lines ``file_name, line_no, line``.
 
-    Each file is read whole (it must stay under 2 GB), so every line keeps its
-    number within its file and each file's header can be skipped exactly.
+    Files are read line by line in parallel splits, however large they are.
+    Every line keeps its exact number within its file: lines are counted per
+    split (one small row per split), a running sum over each file's splits
+    gives every split its first line number, and the position within the split
+    comes from a row id that increases in reading order. Only line feeds end
+    lines, so carriage returns stay in the text as written.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    return file_lines(files)
+    splits = raw.groupBy("_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first_id"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_start", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(broadcast_if_small(offsets, 1_000_000), ["_path", "_start"])
+    line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
+    return numbered.select("file_name", line_no.cast("int").alias("line_no"), "line")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -107,3 +107,26 @@ def test_ingest_files_from_a_folder(spark, tmp_path):
     assert sum(r.value is None for r in panel) == 1
     bad = spark.read.parquet(result.quarantine_path).collect()
     assert [(r.file_name, r.line_no, r.line) for r in bad] == [("a.csv", 3, "1,2,3")]
+
+
+def test_line_numbers_survive_small_splits(spark, tmp_path):
+    from panelcast.sources import wide_csv
+
+    folder = tmp_path / "many"
+    folder.mkdir()
+    expected = []
+    for f in range(3):
+        # made-up text lines of varying length, some with carriage returns and empty lines
+        lines = [f"file{f} line {i} " + "x" * (i * 7 % 23) + ("\r" if i % 5 == 0 else "") for i in range(1, 120)]
+        lines[10] = ""
+        (folder / f"part{f}.csv").write_text("\n".join(lines) + "\n")
+        expected += [(f"part{f}.csv", i + 1, t) for i, t in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = wide_csv.read_wide_files(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 3
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(expected)
