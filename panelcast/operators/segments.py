@@ -88,16 +88,20 @@ def segment_bounds(
 def assign_segments(indexed: DataFrame, bounds: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Labels every row with the segment whose range ``[start_idx, end_idx)`` holds it.
 
-    An equi-join on the series key with a range condition; each series meets at
-    most ``max_breaks + 1`` ranges.
+    An as-of lookup written as a union and a running window: each segment start
+    is placed among the rows at its position, and every row takes the segment
+    of the latest start at or before it. No row is paired with the ranges of
+    its series, so the work is linear in rows plus segments.
     """
-    b = bounds.alias("_b")
-    cond = [F.col(f"_i.{k}") == F.col(f"_b.{k}") for k in keys] + [
-        F.col("_i.idx") >= F.col("_b.start_idx"),
-        F.col("_i.idx") < F.col("_b.end_idx"),
-    ]
-    joined = indexed.alias("_i").join(b, cond)
-    return joined.select(*[F.col(f"_i.{k}").alias(k) for k in keys], "_i.period", "_i.idx", "_b.segment", "_i.value")
+    keys = list(keys)
+    rows = indexed.select(*keys, "idx", "period", "value", F.lit(None).cast("int").alias("_seg"), F.lit(1).alias("_row"))
+    starts = bounds.select(
+        *keys, F.col("start_idx").alias("idx"), F.lit(None).cast("int").alias("period"),
+        F.lit(None).cast("double").alias("value"), F.col("segment").alias("_seg"), F.lit(0).alias("_row"),
+    )
+    w = Window.partitionBy(*keys).orderBy("idx", "_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = rows.unionByName(starts).withColumn("segment", F.last("_seg", ignorenulls=True).over(w))
+    return marked.filter(F.col("_row") == 1).select(*keys, "period", "idx", F.col("segment").cast("int"), "value")
 
 
 def segment_frame(

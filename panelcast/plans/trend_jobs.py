@@ -44,6 +44,15 @@ def segment_bounds_stepwise(spark: SparkSession, root: str, max_breaks: int = 5,
     return segments.segment_bounds(breaks, panel.series_extent(series), min_length=min_length)
 
 
+def segment_assignment_stepwise(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """Segment of every observation, built step by step from the ``segments`` operators."""
+    series = load_series(spark, root)
+    indexed = panel.index_series(series)
+    breaks = segments.top_breaks(segments.break_scores(indexed), max_breaks=max_breaks)
+    bounds = segments.segment_bounds(breaks, panel.series_extent(series), min_length=min_length)
+    return segments.assign_segments(indexed, bounds)
+
+
 def _segmented(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
     return segments.segment_frame(load_series(spark, root), KEYS, max_breaks, min_length)
 
