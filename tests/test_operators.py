@@ -130,3 +130,16 @@ def test_line_numbers_survive_small_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(expected)
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    import os
+
+    from panelcast.__main__ import jobs, main
+
+    assert {"trend_forecast", "poverty_forecast", "current_panel", "request_answer_status"} <= set(jobs())
+    out = str(tmp_path / "out")
+    assert main(["series_extent", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["series_extent", os.path.join(data_dir, "sf0.001"), out])
