@@ -104,18 +104,29 @@ def late_arrivals(observations: DataFrame) -> DataFrame:
 
     ``newer_release`` is the release of the latest-published record received
     strictly earlier. Repeated deliveries of a record are listed once.
+
+    A record is late exactly when some release published after its own had
+    already delivered a record of the same key before it arrived. So each
+    release's earliest arrival per key is taken first (a grouped minimum that
+    combines on the map side, leaving one row per key and release), and every
+    record is compared only with its key's releases, of which there are few
+    whatever the number of records. A key with very many records is therefore
+    never gathered into one window.
     """
-    records = observations.dropDuplicates(["obs_id"])
-    earlier = (
-        Window.partitionBy(*PANEL_KEY)
-        .orderBy(F.unix_micros(F.col("received_at").cast("timestamp")))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    records = observations.dropDuplicates(["obs_id"]).select(
+        "obs_id", *PANEL_KEY, "release", "published_at", "received_at"
     )
-    newest_before = F.max_by(F.struct("published_at", "release"), "published_at").over(earlier)
-    flagged = records.select(
-        "obs_id", *PANEL_KEY, "release", "received_at", "published_at", newest_before.alias("_n")
+    releases = observations.groupBy(*PANEL_KEY, "published_at").agg(
+        F.min("received_at").alias("_first_received"), F.max("release").alias("_release")
     )
-    return flagged.filter(F.col("_n.published_at") > F.col("published_at")).select(
-        "obs_id", "area_name", "series_code", "period", "release", "received_at",
-        F.col("_n.release").alias("newer_release"),
+    r = records.alias("r")
+    f = releases.alias("f")
+    cond = [F.col(f"r.{k}") == F.col(f"f.{k}") for k in PANEL_KEY] + [
+        F.col("f.published_at") > F.col("r.published_at"),
+        F.col("f._first_received") < F.col("r.received_at"),
+    ]
+    # a record's own columns are the same in every copy, so they can be grouping keys
+    own = [F.col(f"r.{c}").alias(c) for c in ("obs_id", *PANEL_KEY, "release", "received_at")]
+    return r.join(f, cond).groupBy(*own).agg(
+        F.max_by(F.col("f._release"), F.col("f.published_at")).alias("newer_release")
     )
