@@ -53,33 +53,47 @@ def file_lines(files: DataFrame, file_name: Column | str = "file_name", content:
     )
 
 
-def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
-    """Bulk CSV files under ``path`` as numbered lines ``file_name, line_no, line``.
-
-    Files are read line by line in parallel splits, however large they are.
-    Every line keeps its exact number within its file: lines are counted per
-    split (one small row per split), a running sum over each file's splits
-    gives every split its first line number, and the position within the split
-    comes from a row id that increases in reading order. Only line feeds end
-    lines, so carriage returns stay in the text as written.
-    """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+def raw_lines(reader_df: DataFrame) -> DataFrame:
+    """Text-source rows with the file facts needed to number lines: ``_path, file_name, _start, line``."""
+    return reader_df.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first_id"))
+
+
+def number_lines(raw: DataFrame, max_broadcast_splits: int = 1_000_000) -> DataFrame:
+    """Exact 1-based line numbers within each file: ``file_name, line_no, line``.
+
+    ``raw`` holds ``_path, file_name, _start, line`` as read by the text source,
+    in parallel splits. Lines are counted per split (one small row per split), a
+    running sum over each file's splits gives every split its first line number,
+    and the position within a split comes from a row id that increases in
+    reading order.
+    """
+    with_id = raw.withColumn("_id", F.monotonically_increasing_id())
+    splits = with_id.groupBy("_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first_id"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_start", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(broadcast_if_small(offsets, 1_000_000), ["_path", "_start"])
+    numbered = with_id.join(broadcast_if_small(offsets, max_broadcast_splits), ["_path", "_start"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
     return numbered.select("file_name", line_no.cast("int").alias("line_no"), "line")
 
 
+def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk CSV files under ``path`` as numbered lines ``file_name, line_no, line``.
+
+    Files are read line by line in parallel splits, however large they are, and
+    every line keeps its exact number within its file (``number_lines``). Only
+    line feeds end lines, so carriage returns stay in the text as written. The
+    text is scanned twice: once to count lines per split, once for the lines.
+    """
+    return number_lines(raw_lines(spark.read.option("lineSep", "\n").text(path)))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's header, with one trailing carriage return removed."""
     return lines.filter(F.col("line_no") > 1).select(

@@ -1,13 +1,18 @@
 """Ingesting bulk CSV files continuously as they land in a folder.
 
-Each file lands whole and is read whole, so its lines keep their numbers and
-its header can be skipped. Lines are then handled exactly as by the batch
-ingest. Valid lines with identical text must count once across all files ever
-seen, so the stream keeps one state entry per distinct line (in the state
-store, checkpointed) and de-duplicates before the sink. Each micro-batch
-writes its panel rows and quarantined lines to folders named by batch id,
-replacing any earlier attempt, so a replayed batch neither doubles nor loses
-output.
+Landed files are read as text lines in parallel splits, so no file is ever
+held in one row or one task, and each micro-batch numbers its lines exactly
+within their files (``wide_csv.number_lines``), skips headers and quarantines
+malformed lines just as the batch ingest does.
+
+Valid lines with identical text must count once across all files ever seen.
+Each batch reduces its valid lines to distinct texts (combined map-side, so a
+line repeated very often is reduced before it moves) and drops those already
+in the *seen lines* table, which is partitioned by batch and by a hash bucket
+of the text, so the comparison reads only the buckets the batch touches. All
+outputs of a batch go to folders named by its batch id, and a batch compares
+only with earlier batches, so a batch replayed after a failure rewrites
+exactly the same output: nothing is lost or doubled across stops and restarts.
 """
 
 from __future__ import annotations
@@ -19,44 +24,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.sources import wide_csv
-from panelcast.streaming.common import AVAILABLE_NOW, write_batch_dir
+from panelcast.streaming.common import AVAILABLE_NOW, bucket_of, path_exists, write_batch_dir
 
 PANEL_COLUMNS = ["area_name", "series_code", "series_name", "period", "value"]
 
 
 def watch_wide_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``file_name, content`` with one row per file landing in ``folder``."""
-    reader = spark.readStream
+    """A stream of the text lines of files landing in ``folder``, with their file facts."""
+    reader = spark.readStream.option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    return wide_csv.raw_lines(reader.text(folder))
 
 
-def _deduplicated_lines(lines: DataFrame) -> DataFrame:
-    flagged = wide_csv.flag_lines(wide_csv.data_lines(lines))
-    key = F.when(F.col("valid"), F.concat(F.lit("v"), F.col("line"))).otherwise(
-        F.concat(F.lit("q"), F.col("file_name"), F.lit("\u0000"), F.col("line_no").cast("string"))
-    )
-    return flagged.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
-
-
-def _write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch = batch.persist()
+def _ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int) -> None:
+    spark = batch.sparkSession
+    seen_path = os.path.join(out_dir, "seen")
+    flagged = wide_csv.flag_lines(wide_csv.data_lines(wide_csv.number_lines(batch))).persist()
     try:
-        bad = batch.filter(~F.col("valid")).select("file_name", "line_no", "line")
+        bad = flagged.filter(~F.col("valid")).select("file_name", "line_no", "line")
         write_batch_dir(bad, os.path.join(out_dir, "quarantine"), batch_id)
-        good = batch.filter(F.col("valid")).select("file_name", "line_no", "line")
-        parsed = wide_csv.panel_from_valid_lines(good)
-        write_batch_dir(parsed, os.path.join(out_dir, "panel"), batch_id)
+        valid = flagged.filter(F.col("valid")).select("file_name", "line_no", "line")
+        fresh = wide_csv.distinct_valid_lines(valid).withColumn("bucket", bucket_of(["line"], buckets))
+        if path_exists(spark, seen_path):
+            earlier = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id)
+            fresh = fresh.join(earlier.select("bucket", "line"), ["bucket", "line"], "left_anti")
+        fresh = fresh.persist()
+        try:
+            seen_rows = fresh.select("bucket", "line").repartition("bucket")
+            seen_rows.write.mode("overwrite").partitionBy("bucket").parquet(
+                os.path.join(seen_path, f"batch_id={batch_id:012d}")
+            )
+            panel = wide_csv.panel_from_valid_lines(fresh.select("file_name", "line_no", "line"))
+            write_batch_dir(panel, os.path.join(out_dir, "panel"), batch_id)
+        finally:
+            fresh.unpersist()
     finally:
-        batch.unpersist()
+        flagged.unpersist()
 
 
-def start_wide_ingest(files: DataFrame, out_dir: str, checkpoint_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start ingesting a stream of whole files (``file_name, content``) into ``out_dir``."""
-    lines = _deduplicated_lines(wide_csv.file_lines(files))
+def start_wide_ingest(lines: DataFrame, out_dir: str, checkpoint_path: str, buckets: int = 64,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start ingesting a stream of landed lines (from ``watch_wide_files``) into ``out_dir``."""
     return (
-        lines.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, out_dir))
+        lines.writeStream.foreachBatch(lambda batch, batch_id: _ingest_batch(batch, batch_id, out_dir, buckets))
         .option("checkpointLocation", checkpoint_path)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
