@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the operators are designed around: AQE re-plans joins and shuffle
 # partition counts at run time and splits skewed join partitions; the RocksDB
@@ -34,38 +35,42 @@ def build_session(app_name: str = "panelcast", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+FALLBACK_KEY = "panelcast.shared.dir"
+
+
+def _configured_base(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(FALLBACK_KEY, None)
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write their tables and streaming progress there. When the setting is
-    unset and Spark runs in local mode, a fresh folder is made and set as the
-    checkpoint folder; on a cluster the setting is required.
+    unset and Spark runs in local mode, a fresh folder is made once per session
+    and used as the checkpoint folder; on a cluster the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = _configured_base(spark)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="panelcast-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.conf.set(FALLBACK_KEY, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base.rstrip("/"), *parts) if parts else base
 
 
-def broadcast_if_small(df, max_rows: int = 100_000):
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` marked for broadcast only when it is proven small, else left to the planner.
 
     At most ``max_rows + 1`` rows are counted, so the check itself stays cheap;
     a larger table falls back to Spark's own choice (a shuffled join, or a
     broadcast that adaptive execution picks from measured sizes).
     """
-    from pyspark.sql import functions as F
-
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def checkpointed(df):
+def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
 
     Use it where several branches of one job read the same costly input: the

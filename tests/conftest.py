@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -9,7 +8,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
-    from panelcast.session import build_session
+    from panelcast.session import build_session, shared_dir
 
     conf = {
         "spark.sql.shuffle.partitions": "8",
@@ -17,8 +16,8 @@ def spark():
         "spark.driver.memory": "8g",
     }
     session = build_session("panelcast-tests", master="local[*]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelcast-tests-"))
+    # the shared folder comes from spark.checkpoint.dir; in local mode a fresh one is made if unset
+    shared_dir(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
