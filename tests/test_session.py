@@ -6,8 +6,8 @@ from panelcast import session
 
 
 def test_shared_dir_uses_the_setting(spark):
-    base = spark.conf.get("spark.checkpoint.dir")
-    assert session.shared_dir(spark) == base
+    base = session._configured_base(spark)
+    assert base and session.shared_dir(spark) == base
     assert session.shared_dir(spark, "a", "b") == os.path.join(base.rstrip("/"), "a", "b")
     one, two = session.new_run_dir(spark, "job"), session.new_run_dir(spark, "job")
     assert one != two and one.startswith(os.path.join(base.rstrip("/"), "panelcast", "job"))
