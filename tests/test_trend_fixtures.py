@@ -6,6 +6,7 @@ from panelcast.plans.trend_forecast import breakpoint_year_counts, trend_backtes
 from tests.helpers import CLEAN_SCHEMA, series_rows
 
 KEYS = ["area_name", "series_name"]
+# made-up series for the tests
 ONE_KINK = [10, 12, 14, 16, 18, 20, 19, 18, 17, 16, 15, 14]
 GAPPY_PERIODS = [p for p in range(1990, 2008) if p not in (1994, 2003)]
 GAPPY = [100, 101, 111, 120, 129, 139, 141, 136, 132, 134, 136, 137, 140, 143, 151, 157]

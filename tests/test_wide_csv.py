@@ -9,6 +9,7 @@ from panelcast.operators import requests as req
 from panelcast.operators.revisions import clean_values
 from panelcast.sources import wide_csv
 
+# made-up bulk file for the tests: invented areas, codes and values
 F1 = [
     ",1972 [YR1972],1973 [YR1973],1974 [YR1974],Country Name,Series Code,Series Name",
     "0,1.5,,3.5,Aland,A.1,Plain rate",
