@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, mixing, packing, quality_rules, simhash, tokens
+from panelcast.llm import exact_dedup, language, line_quality, mixing, packing, quality_rules, simhash, tokens, toxicity
+from panelcast.llm.text import held_out
+from panelcast.llm.training import labelled_texts
 from panelcast.session import checkpointed
 
 
@@ -49,3 +51,29 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled three quarters."""
+    docs = _table(spark, folder, "documents")
+    apart = held_out("doc_id", 4, 2)
+    model = language.fit(docs.where(~apart).select("text", "lang"))
+    return language.classify(docs, model, keep=("doc_id", apart.alias("held_out")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the lines of every document are, learned from the labelled three quarters."""
+    docs = _table(spark, folder, "documents")
+    apart = held_out("doc_id", 4, 2)
+    sample = labelled_texts(docs, _table(spark, folder, "labels"), "quality", ~apart, per_label=1500)
+    scored = line_quality.score(docs, line_quality.train(sample), keep=("doc_id", apart.alias("held_out")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled two thirds."""
+    docs = _table(spark, folder, "documents")
+    apart = held_out("doc_id", 3, 1)
+    sample = labelled_texts(docs, _table(spark, folder, "labels"), "toxic", ~apart, per_label=1500)
+    scored = toxicity.score(docs, toxicity.train(sample), keep=("doc_id", apart.alias("held_out")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
