@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language, line_quality, mixing, packing, quality_rules, simhash, tokens, toxicity
+from panelcast.llm import exact_dedup, language, line_quality, main_text, mixing, packing, quality_rules, simhash, tokens, toxicity
 from panelcast.llm.text import held_out
 from panelcast.llm.training import labelled_texts
 from panelcast.session import checkpointed
@@ -77,3 +77,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     sample = labelled_texts(docs, _table(spark, folder, "labels"), "toxic", ~apart, per_label=1500)
     scored = toxicity.score(docs, toxicity.train(sample), keep=("doc_id", apart.alias("held_out")))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
