@@ -24,7 +24,8 @@ def apply_decisions(
     folder = new_run_dir(spark, "decisions")
     per_id = decisions.groupBy("id", "digest").agg(F.max("kept").alias("stays"), F.min("kept").alias("all_stay"))
     per_id.where("not all_stay").write.parquet(f"{folder}/dropped")
-    dropped = spark.read.parquet(f"{folder}/dropped").alias("dropped")
+    # the list grows with the documents, so it is never broadcast
+    dropped = spark.read.parquet(f"{folder}/dropped").hint("merge").alias("dropped")
     # the row travels as one struct, so that no column name of the input can clash
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                        digest(text_or_empty(text_col)).alias("digest")).alias("rows")

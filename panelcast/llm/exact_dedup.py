@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.decisions import apply_decisions
 from panelcast.llm.text import text_or_empty
-from panelcast.session import new_run_dir
+from panelcast.session import new_run_dir, session_conf
 
 _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.metricsEnabled": "false",
+    # a store per partition that reserves disk space ahead would take more room than small states need
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+# Few texts are hits: let Spark filter the others out before the shuffle, by a Bloom filter of at most 8 MB.
+_FILTER_CONF = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
 }
 
 
@@ -41,16 +47,10 @@ def digest_state(arrivals: DataFrame, checkpoint: str) -> DataFrame:
     spark = arrivals.sparkSession
     seen = arrivals.groupBy("digest").agg(
         F.max(F.struct("id", "locator")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
-    for key, value in _STATE_CONF.items():
-        spark.conf.set(key, value)
-    try:
+    with session_conf(spark, _STATE_CONF):
         query = (seen.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", checkpoint).start())
         query.awaitTermination()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint)
     # the state keeps columns in the order of the aggregates
     kept, size = (F.col("value").getField(name) for name in state.schema["value"].dataType.names[-2:])
@@ -77,10 +77,10 @@ def duplicate_groups(
     hits = spark.read.parquet(f"{folder}/hits")
 
     # full bytes of every hit: grouping by the text itself combines copies before the shuffle
-    confirmed = (texts.join(hits.select("digest"), "digest").groupBy("text")
-                 .agg(F.first("digest").alias("digest"), F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("n")))
-    (confirmed.groupBy("digest").agg(F.count(F.lit(1)).alias("texts"))
-     .where("texts > 1").write.parquet(f"{folder}/collisions"))
+    confirmed = texts.join(hits.where("group_size > 1").select("digest"), "digest").select("text").distinct()
+    with session_conf(spark, _FILTER_CONF):
+        (confirmed.groupBy(digest(F.col("text")).alias("digest")).agg(F.count(F.lit(1)).alias("texts"))
+         .where("texts > 1").write.parquet(f"{folder}/collisions"))
     collisions = spark.read.parquet(f"{folder}/collisions")
     plain = (arrivals.join(hits, "digest", "left")
              .select("id", "digest", F.coalesce("keep_id", "id").alias("keep_id"),
