@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language, line_quality, main_text, mixing, packing, quality_rules, simhash, tokens, toxicity
+from panelcast.llm import exact_dedup, language, line_quality, main_text, mixing, packing, quality_rules, repeated_passages, simhash, tokens, toxicity
 from panelcast.llm.text import held_out
 from panelcast.llm.training import labelled_texts
 from panelcast.session import checkpointed
@@ -82,3 +82,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one holds."""
+    return repeated_passages.remove_repeats(_table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
