@@ -13,16 +13,17 @@ from panelcast.session import new_run_dir
 
 def apply_decisions(
     docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    digest: Callable[[Column], Column] = F.xxhash64,
+    digest: Callable[[Column], Column] = F.xxhash64, once: bool = False,
 ) -> DataFrame:
     """``docs`` without the rows that ``decisions`` (id, digest of the text, kept) drops.
 
     Only dropped rows are listed for the join. Where a document was delivered several
-    times and one delivery stays, exactly one row is returned.
+    times and one delivery stays, exactly one row is returned; with ``once`` also where all were kept.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "decisions")
-    per_id = decisions.groupBy("id", "digest").agg(F.max("kept").alias("stays"), F.min("kept").alias("all_stay"))
+    per_id = decisions.groupBy("id", "digest").agg(F.max("kept").alias("stays"), (
+        F.min("kept") & (F.lit(not once) | (F.count(F.lit(1)) == 1))).alias("all_stay"))
     per_id.where("not all_stay").write.parquet(f"{folder}/dropped")
     # the list grows with the documents, so it is never broadcast
     dropped = spark.read.parquet(f"{folder}/dropped").hint("merge").alias("dropped")

@@ -50,6 +50,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) ->
 def ranking_value(id_column: Column, inclusion: Column, seed: int) -> Column:
     """Random odds over inclusion odds, mapped to the integers from 0 to 2^48 in the same order."""
     u = (F.shiftrightunsigned(F.xxhash64(id_column, F.lit(seed)), 11) + 0.5) / float(2 ** 53)
+    inclusion = F.least(F.greatest(inclusion, F.lit(1e-9)), F.lit(1 - 1e-9))
     odds = (u / (1 - u)) / (inclusion / (1 - inclusion))
     return F.floor(odds / (1 + odds) * float(2 ** (LEVELS * BITS))).cast("long")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.decisions import apply_decisions
 from panelcast.llm.text import text_or_empty
-from panelcast.session import checkpointed
+from panelcast.session import broadcast_if_small, checkpointed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEATURES = ["f_length", "f_word", "f_symbols", "f_lines", "f_repeats"]
@@ -154,12 +154,12 @@ def covariance_estimates(
         for i, a in enumerate(FEATURES) for b in FEATURES[i:]])
     current = checkpointed(_factor(stats, list(floor)))
     for _ in range(steps):
-        near = _distance(vectors.join(current, "group"), "d2").select("group", "d2", *FEATURES)
+        near = _distance(vectors.join(broadcast_if_small(current), "group"), "d2").select("group", "d2", *FEATURES)
         cut = near.groupBy("group").agg(F.percentile_approx("d2", share, 1000).alias("cut"))
-        stats = near.join(checkpointed(cut), "group").where("d2 <= cut").groupBy("group").agg(*_moments())
+        stats = near.join(broadcast_if_small(checkpointed(cut)), "group").where("d2 <= cut").groupBy("group").agg(*_moments())
         current = checkpointed(_factor(stats, list(floor)))
     # the closest rows understate the spread: scale so that the median distance is the chi-squared median
-    scale = _distance(vectors.join(current, "group"), "d2").groupBy("group").agg(
+    scale = _distance(vectors.join(broadcast_if_small(current), "group"), "d2").groupBy("group").agg(
         F.percentile_approx("d2", 0.5, 1000).alias("median_d2"))
     return current.join(scale, "group").withColumn("scale", F.greatest(F.col("median_d2") / 4.351, F.lit(1.0)))
 
@@ -186,7 +186,7 @@ def judge(
 
     def grouped(rows: DataFrame) -> DataFrame:
         """Rows of small groups move to one common group."""
-        return (rows.join(large, "group", "left")
+        return (rows.join(broadcast_if_small(large), "group", "left")
                 .withColumn("group", F.when(F.col("rows").isNotNull(), F.col("group")).otherwise("")).drop("rows"))
 
     estimates = covariance_estimates(checkpointed(grouped(usable.select("group", *FEATURES))))

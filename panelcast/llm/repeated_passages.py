@@ -7,9 +7,9 @@ suffix, and a stable sort by that symbol alone gives the new order; neighbours t
 long their common prefixes are.
 
 Sorting whole documents this way would take as many rounds as the longest one has bytes. Instead every string
-of ``size`` bytes is sorted with those that hold the same anchor, the 16 bytes with the smallest
+of ``size`` bytes is sorted with those that hold the same anchor, the 24 bytes with the smallest
 hash within it. Equal strings have equal anchors at equal places, so nothing is lost, and a
-collection has at most 2 * ``size`` - 16 columns. Spark's sorted shuffle files are the sequential
+collection has at most 2 * ``size`` - 24 columns. Spark's sorted shuffle files are the sequential
 external files: tasks stream through them and keep only strings that are new.
 
 Null texts count as empty. Rows with a null id come after all others. Rows that share an id are taken for
@@ -27,17 +27,18 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.text import text_or_empty
 
-ANCHOR = 16
+ANCHOR = 24
 LAST = 2 ** 63 - 1
 CHUNK = 1 << 22  # bytes of text that are searched for anchors at a time
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the 16 bytes that start at each position."""
+    """A 64-bit hash of the ``ANCHOR`` bytes that start at each position."""
     value, width = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
     while width < ANCHOR:
-        value = (value[:-width] ^ (value[:-width] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + value[width:]
-        width *= 2
+        step = min(width, ANCHOR - width)
+        value = (value[:-step] ^ (value[:-step] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + value[step:]
+        width += step
     return value ^ (value >> np.uint64(29))
 
 

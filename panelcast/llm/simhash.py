@@ -152,19 +152,21 @@ def _manhattan(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """One row per document: ``id``, ``digest``, ``fingerprint`` and ``component_id``, the smallest id linked to it."""
+    """One row per document: ``id``, ``digest``, ``fingerprint`` ``component_id``, the smallest id linked to
+    it, and ``first_digest``, that document's text."""
     prints = checkpointed(fingerprints(docs, shingle, id_col, text_col))
-    points = checkpointed(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    points = checkpointed(prints.groupBy("fingerprint").agg(F.min(F.struct(
+        F.isnull("id").alias("unnamed"), "id", "digest")).alias("first")))
     found = connected_components(link(points, max_bits))
     members = checkpointed(points.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first"))
-    smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(members.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "id", "digest", "fingerprint", "component_id")
+    smallest = members.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(members.drop("first").join(smallest, "component").select("fingerprint", "first"), "fingerprint").select(
+        "id", "digest", "fingerprint", F.col("first.id").alias("component_id"), F.col("first.digest").alias("first_digest"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of every group of near-duplicates: the one with the smallest id."""
     found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    kept = F.col("id").eqNullSafe(F.col("component_id"))
-    return apply_decisions(docs, found.select("id", "digest", kept.alias("kept")), id_col, text_col)
+    kept = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("digest") == F.col("first_digest"))
+    return apply_decisions(docs, found.select("id", "digest", kept.alias("kept")), id_col, text_col, once=True)
