@@ -2,7 +2,7 @@
 
 A value is a number when, after trimming spaces, it is an optional sign, digits
 with an optional fraction, and an optional exponent. Everything else (null, the
-empty string, markers such as ``..``, ``n/a``, ``NaN``, ``inf`` and comma-grouped
+empty string, numbers too large for a double, markers such as ``..``, ``n/a``, ``NaN``, ``inf`` and comma-grouped
 text such as ``12,345.6``) is missing.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent; matched on trimmed text.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,11 +21,11 @@ def _col(c: Column | str) -> Column:
 
 def is_number(text: Column | str) -> Column:
     """True when the text is a number by the number rule, false otherwise (also for null)."""
-    t = F.trim(_col(text))
-    return F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False))
+    return parse_number(text).isNotNull()
 
 
 def parse_number(text: Column | str) -> Column:
     """The text read as a double by the number rule; null when it is missing."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)

@@ -39,20 +39,6 @@ def period_columns(first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS)
     return {f"f{i}": first_period + i - 1 for i in range(1, n_periods + 1)}
 
 
-def file_lines(files: DataFrame, file_name: Column | str = "file_name", content: Column | str = "content") -> DataFrame:
-    """Lines of whole files with their 1-based numbers: ``file_name, line_no, line``.
-
-    ``files`` holds one row per file with its whole text. A final line break ends
-    the last line rather than starting an empty one.
-    """
-    text = F.col(content) if isinstance(content, str) else content
-    name = F.col(file_name) if isinstance(file_name, str) else file_name
-    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
 def raw_lines(reader_df: DataFrame) -> DataFrame:
     """Text-source rows with the file facts needed to number lines: ``_path, file_name, _start, line``."""
     return reader_df.select(

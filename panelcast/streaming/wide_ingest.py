@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.sources import wide_csv
 from panelcast.streaming.common import AVAILABLE_NOW, bucket_of, path_exists, write_batch_dir
 
+SEEN_SCHEMA = "line string, batch_id long, bucket int"
 PANEL_COLUMNS = ["area_name", "series_code", "series_name", "period", "value"]
 
 
@@ -47,11 +48,12 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int) -
         valid = flagged.filter(F.col("valid")).select("file_name", "line_no", "line")
         fresh = wide_csv.distinct_valid_lines(valid).withColumn("bucket", bucket_of(["line"], buckets))
         if path_exists(spark, seen_path):
-            earlier = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id)
+            # with a schema, batches without valid lines (no files) can be read too
+            earlier = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).filter(F.col("batch_id") < batch_id)
             fresh = fresh.join(earlier.select("bucket", "line"), ["bucket", "line"], "left_anti")
         fresh = fresh.persist()
         try:
-            seen_rows = fresh.select("bucket", "line").repartition("bucket")
+            seen_rows = fresh.select("bucket", "line").hint("rebalance", "bucket")
             seen_rows.write.mode("overwrite").partitionBy("bucket").parquet(
                 os.path.join(seen_path, f"batch_id={batch_id:012d}")
             )

@@ -8,7 +8,7 @@ def test_number_rule(spark):
         ("12.5", 12.5), (" 12.5  ", 12.5), ("3.1416E+02", 314.16), ("1.0319E-01", 0.10319), ("-7", -7.0),
         ("+4.0", 4.0), ("10000717", 10000717.0), ("0", 0.0), ("", None), ("..", None), ("n/a", None),
         ("NaN", None), ("inf", None), ("12,345.6", None), ("1,002", None), ("1d", None), (None, None),
-        ("1.", None), ("e5", None),
+        ("1.", None), ("e5", None), ("12.5\n", None), ("1e999", None), ("-1e999", None),
     ]
     df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
     got = df.select("t", parse_number("t").alias("v"), is_number("t").alias("ok")).collect()

@@ -6,12 +6,12 @@ from panelcast.plans.poverty_forecast import INCOME_CODE, SHARE_CODES, poverty_f
 from tests.helpers import CLEAN_SCHEMA
 
 # made-up quintile shares and incomes for the tests
-FIRST = [8.22, 11.93, 15.49, 20.63, 43.73]
+FIRST = [6, 10, 15, 22, 47]
 SECOND = [5, 10, 15, 20, 50]
 
 
 @pytest.mark.parametrize("shares,sigma", [
-    (FIRST, 0.627592), (SECOND, 0.790569), ([10, 10, 10, 10, 60], 1.0),
+    (FIRST, 0.725948), (SECOND, 0.790569), ([10, 10, 10, 10, 60], 1.0),
     ([20, 20, 20, 20, 20], 0.0), ([0, 0, 0, 0, 100], 2.0),
 ])
 def test_sigma_from_shares(spark, shares, sigma):
@@ -51,16 +51,16 @@ def _panel(spark, second_survey_year=2006):
 
 
 EXPECTED = [
-    (2000, "history", 800, 0.627592, 47.375701),
-    (2001, "history", 830, 0.627592, 45.045955),
-    (2002, "history", 850, 0.627592, 43.547269),
-    (2003, "history", 900, 0.668336, 42.042892),
-    (2004, "history", 1000, 0.709081, 38.370368),
-    (2005, "history", 1040, 0.749825, 38.787312),
-    (2006, "history", 1100, 0.790569, 38.625028),
-    (2007, "history", 1180, 0.790569, 35.266678),
-    (2008, "forecast", 1213.214286, 0.790569, 33.966917),
-    (2009, "forecast", 1268.928571, 0.790569, 31.903169),
+    (2000, "history", 800, 0.725948, 51.511289),
+    (2001, "history", 830, 0.725948, 49.488564),
+    (2002, "history", 850, 0.725948, 48.180675),
+    (2003, "history", 900, 0.742103, 45.920431),
+    (2004, "history", 1000, 0.758259, 41.324036),
+    (2005, "history", 1040, 0.774414, 40.341354),
+    (2006, "history", 1100, 0.790569, 38.631950),
+    (2007, "history", 1180, 0.790569, 35.281676),
+    (2008, "forecast", 1213.214286, 0.790569, 33.986217),
+    (2009, "forecast", 1268.928571, 0.790569, 31.930850),
 ]
 
 
@@ -81,7 +81,7 @@ def test_poverty_pipeline(spark):
 def test_sigma_stays_at_last_income_year(spark):
     out = poverty_forecast(_panel(spark, second_survey_year=2010), predict_end=2009)
     z = {r.period: r for r in out.filter(F.col("area_name") == "Z").collect()}
-    assert z[2007].sigma == pytest.approx(0.729453, abs=1e-6)
-    assert z[2008].sigma == pytest.approx(0.729453, abs=1e-6)
-    assert z[2008].headcount_pct == pytest.approx(29.801377, abs=1e-6)
-    assert z[2009].headcount_pct == pytest.approx(27.689016, abs=1e-6)
+    assert z[2007].sigma == pytest.approx(0.766336, abs=1e-6)
+    assert z[2008].sigma == pytest.approx(0.766336, abs=1e-6)
+    assert z[2008].headcount_pct == pytest.approx(32.319953, abs=1e-6)
+    assert z[2009].headcount_pct == pytest.approx(30.245231, abs=1e-6)
