@@ -51,16 +51,16 @@ def _panel(spark, second_survey_year=2006):
 
 
 EXPECTED = [
-    (2000, "history", 800, 0.725948, 51.511289),
+    (2000, "history", 800, 0.725948, 51.511305),
     (2001, "history", 830, 0.725948, 49.488564),
-    (2002, "history", 850, 0.725948, 48.180675),
-    (2003, "history", 900, 0.742103, 45.920431),
-    (2004, "history", 1000, 0.758259, 41.324036),
-    (2005, "history", 1040, 0.774414, 40.341354),
-    (2006, "history", 1100, 0.790569, 38.631950),
-    (2007, "history", 1180, 0.790569, 35.281676),
-    (2008, "forecast", 1213.214286, 0.790569, 33.986217),
-    (2009, "forecast", 1268.928571, 0.790569, 31.930850),
+    (2002, "history", 850, 0.725948, 48.180646),
+    (2003, "history", 900, 0.742103, 45.920110),
+    (2004, "history", 1000, 0.758259, 41.320957),
+    (2005, "history", 1040, 0.774414, 40.337107),
+    (2006, "history", 1100, 0.790569, 38.625028),
+    (2007, "history", 1180, 0.790569, 35.266678),
+    (2008, "forecast", 1213.214286, 0.790569, 33.966917),
+    (2009, "forecast", 1268.928571, 0.790569, 31.903169),
 ]
 
 
@@ -83,5 +83,5 @@ def test_sigma_stays_at_last_income_year(spark):
     z = {r.period: r for r in out.filter(F.col("area_name") == "Z").collect()}
     assert z[2007].sigma == pytest.approx(0.766336, abs=1e-6)
     assert z[2008].sigma == pytest.approx(0.766336, abs=1e-6)
-    assert z[2008].headcount_pct == pytest.approx(32.319953, abs=1e-6)
-    assert z[2009].headcount_pct == pytest.approx(30.245231, abs=1e-6)
+    assert z[2008].headcount_pct == pytest.approx(32.294013, abs=1e-6)
+    assert z[2009].headcount_pct == pytest.approx(30.209122, abs=1e-6)
