@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.text import text_or_empty
+from panelcast.session import new_run_dir, session_conf
 
 ANCHOR = 24
 LAST = 2 ** 63 - 1
@@ -187,16 +188,24 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             values = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 4, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *values], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
+    folder = new_run_dir(docs.sparkSession, "repeated_passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Each step is stored, and its shuffle files are deleted before the next one makes its own."""
+        with session_conf(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
     documents = Window.partitionBy("anchor")
     seen = texts.mapInArrow(find, "key long, anchor long")
     shared = seen.select("key", "anchor", (F.max("key").over(documents) > F.min("key").over(documents)).alias("shared"))
     # a document has fewer anchors than bytes, so these lists are no longer than the document
-    wanted = shared.where("shared").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = stored(shared.where("shared").groupBy("key").agg(F.collect_list("anchor").alias("anchors")), "wanted")
     pieces = texts.join(wanted, "key").mapInArrow(
         cut, "anchor long, key long, begin long, low long, piece binary")
     spans = pieces.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(
         compare, "key long, start long, end long")
-    removed = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    removed = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed")
     return texts.join(removed, "key", "left").mapInArrow(
         remove, "key long, n_bytes long, n_removed long, n_spans long, kept binary").select(
         F.when(F.col("key") != LAST, F.col("key")).alias("id"), "n_bytes", "n_removed", "n_spans", "kept")
