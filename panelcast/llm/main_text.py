@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.text import text_or_empty
-from panelcast.session import checkpointed
+from panelcast.session import broadcast_if_small, checkpointed
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
@@ -256,7 +256,7 @@ def main_text(
     votes = different.select("host", F.explode(F.array_distinct("marks")).alias("mark")).where("mark.slot >= 0").groupBy(
         "host", "mark").agg(F.count(F.lit(1)).alias("n"))
     # at most 1 / share texts per slot of the reference page can pass
-    template = votes.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(
+    template = votes.join(broadcast_if_small(checkpointed(sizes)), "host").where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(
         F.collect_list("mark").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("template"), F.struct(
         b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"))), F.lit(False)))
