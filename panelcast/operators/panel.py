@@ -142,6 +142,22 @@ def growth_rates(series: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     )
 
 
+def backfill(clean: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Clean values, completed with bulk values where a key has none; ``source`` tells which one a row holds.
+
+    ``bulk`` is a long panel with ``file_name, line_no``; if lines disagree, the first by file and line wins.
+    """
+    keys = ["area_name", "series_code", "period"]
+    first = F.min_by(F.struct("series_name", "value"), F.struct("file_name", "line_no"))
+    lines = bulk.filter(F.col("value").isNotNull()).groupBy(*keys).agg(first.alias("_bulk"))
+    feed = clean.select(*keys, F.struct("series_name", "value").alias("_feed"))
+    chosen = F.coalesce("_feed", "_bulk")
+    return feed.join(lines, keys, "full").select(
+        *keys, chosen["series_name"].alias("series_name"), chosen["value"].alias("value"),
+        F.when(F.col("_feed").isNotNull(), "feed").otherwise("bulk").alias("source"),
+        F.col("_bulk.value").alias("bulk_value"))
+
+
 def latest_values(clean: DataFrame, keys: Sequence[str] = ("area_name", "series_code"),
                   carry: Sequence[str] = ("release",)) -> DataFrame:
     """The latest period with a value per key, its value and the ``carry`` columns."""

@@ -69,12 +69,28 @@ def clean_values(panel: DataFrame, drop_missing: bool = True) -> DataFrame:
     return out.filter(F.col("value").isNotNull()) if drop_missing else out
 
 
-def release_revisions(observations: DataFrame) -> DataFrame:
-    """Every value that a release changed compared with the key's previous release.
+def panel_history(observations: DataFrame) -> DataFrame:
+    """One row per record that was ever the current one of its key, with ``known_from`` and ``known_to``.
 
-    A release's row for a key is its latest-received record. Values compare by
-    the number rule; a missing value differs from any number, and two missing
-    values are equal. The first release of a key is never listed.
+    ``known_to`` is null while a record is still current. Records that arrive at the same instant are
+    reduced to their winner before the shuffle by key.
+    """
+    won = F.max_by(F.struct("published_at", "obs_id", "series_name", "value", "release"), winner_order())
+    arrivals = observations.groupBy(*PANEL_KEY, "received_at").agg(won.alias("_r"))
+    order = F.struct("_r.published_at", "received_at", "_r.obs_id")
+    by_arrival = Window.partitionBy(*PANEL_KEY).orderBy("received_at")
+    best = F.max(order).over(by_arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ever = arrivals.withColumn("_best", best).filter(F.col("_best") == order)
+    return ever.select(
+        *PANEL_KEY, F.col("_r.series_name").alias("series_name"), parse_number("_r.value").alias("value"),
+        F.col("_r.release").alias("release"), F.col("received_at").alias("known_from"),
+        F.lead("received_at").over(by_arrival).alias("known_to"))
+
+
+def release_steps(observations: DataFrame) -> DataFrame:
+    """Every key's value in each release, next to that of the key's previous release (null for the first).
+
+    A release's row for a key is its latest-received record.
     """
     per_release = (
         observations.groupBy(*PANEL_KEY, "release")
@@ -89,16 +105,35 @@ def release_revisions(observations: DataFrame) -> DataFrame:
         )
     )
     by_publication = Window.partitionBy(*PANEL_KEY).orderBy("published_at", "release")
-    with_prev = per_release.select(
+    return per_release.select(
         "*",
         F.lag("release").over(by_publication).alias("prev_release"),
         F.lag("value").over(by_publication).alias("prev_value"),
     )
-    return with_prev.filter(
+
+
+def release_revisions(observations: DataFrame) -> DataFrame:
+    """Every value that a release changed compared with the key's previous release.
+
+    Values compare by the number rule; a missing value differs from any number, and two missing
+    values are equal. The first release of a key is never listed.
+    """
+    return release_steps(observations).filter(
         F.col("prev_release").isNotNull() & ~F.col("value").eqNullSafe(F.col("prev_value"))
     ).select(*PANEL_KEY, "release", "prev_release", "prev_value", "value")
 
 
+def release_drift(observations: DataFrame, threshold: float = 0.02) -> DataFrame:
+    """Per release and indicator, how many values moved by more than ``threshold`` of the previous release's value.
+
+    Only values that are numbers in both releases are compared; any change from 0 counts.
+    """
+    moved = F.abs(F.col("value") - F.col("prev_value")) > F.lit(float(threshold)) * F.abs("prev_value")
+    compared = release_steps(observations).filter("value is not null and prev_value is not null")
+    return compared.groupBy("release", "series_code").agg(
+        F.count("*").alias("n_compared"), F.count_if(moved).alias("n_moved"))
+
+
 def late_arrivals(observations: DataFrame) -> DataFrame:
     """Records that arrived after a newer release of the same key had arrived.
 

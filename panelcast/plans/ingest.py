@@ -20,13 +20,13 @@ def ingest(lines: DataFrame, out_dir: str, first_period: int = wide_csv.FIRST_PE
            n_periods: int = wide_csv.N_PERIODS, partition_by: tuple[str, ...] = ()) -> IngestResult:
     """Quarantine malformed lines and store the long panel of the rest under ``out_dir``.
 
-    Both tables are written with overwrite, so a rerun after a stop replaces
-    the earlier output instead of appending to it.
+    Both tables are published as new versions, the panel last: a rerun replaces what readers
+    see, and a stopped run leaves the earlier panel readable.
     """
-    panel_path = os.path.join(out_dir, "panel")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    wide_csv.quarantine(lines, n_periods + 4).write.mode("overwrite").parquet(quarantine_path)
-    panel_store.write_panel(wide_csv.long_panel(lines, first_period, n_periods), panel_path, partition_by)
+    quarantine_path = panel_store.publish(
+        wide_csv.quarantine(lines, n_periods + 4), os.path.join(out_dir, "quarantine"))
+    panel_path = panel_store.publish(
+        wide_csv.long_panel(lines, first_period, n_periods), os.path.join(out_dir, "panel"), partition_by)
     return IngestResult(panel_path, quarantine_path)
 
 

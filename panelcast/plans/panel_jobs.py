@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import fill, panel, revisions
-from panelcast.sources import tables
+from panelcast.operators import fill, panel, revisions, summaries
+from panelcast.session import new_run_dir
+from panelcast.sources import panel_store, tables, wide_csv
+from panelcast.streaming.panel_upsert import winners, winning_records
 
 INCOME_CODE = "NNI.PCAP.KN"
 POPULATION_CODE = "POP.TOTL"
@@ -15,7 +17,13 @@ SHARE_CODES = ("ISH.QNT.1", "ISH.QNT.2", "ISH.QNT.3", "ISH.QNT.4", "ISH.QNT.5")
 
 
 def load_current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The current panel merged from the store's revision feed."""
+    """The current panel: read from ``root`` if ``upsert_panel`` stored one there, else merged from its revision feed.
+
+    So every job over the panel can be given the folder of a stored panel instead of a table store.
+    """
+    stored = panel_store.published(spark, root)
+    if stored:
+        return spark.read.parquet(stored).select(*revisions.PANEL_COLUMNS)
     return revisions.current_panel(tables.observations(spark, root))
 
 
@@ -29,9 +37,43 @@ def load_series(spark: SparkSession, root: str) -> DataFrame:
     return load_clean_values(spark, root).select("area_name", "series_name", "period", "value")
 
 
-def current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (area, indicator, year): the latest-published record's name, release and value as a number."""
-    return load_current_panel(spark, root)
+def upsert_panel(observations: DataFrame, panel_path: str) -> None:
+    """Merge observation records into the panel stored at ``panel_path``: one row per area, indicator and year.
+
+    New records replace the rows that they supersede. The result is a new version of the stored panel.
+    """
+    spark = observations.sparkSession
+    rows, stored = winning_records(observations), panel_store.published(spark, panel_path)
+    if stored:
+        rows = winners(rows.unionByName(spark.read.parquet(stored)))
+    panel_store.publish(rows, panel_path)
+
+
+def current_panel(spark: SparkSession, root: str, panel_path: str | None = None) -> DataFrame:
+    """One row per (area, indicator, year): the latest-published record's name, release and value as a number.
+
+    The feed is merged into the panel stored at ``panel_path``, or into a new one under the shared folder.
+    """
+    panel_path = panel_path or new_run_dir(spark, "current_panel")
+    upsert_panel(tables.observations(spark, root), panel_path)
+    return load_current_panel(spark, panel_path)
+
+
+def panel_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when until when every value was the current one; the history is stored under the shared folder."""
+    history = revisions.panel_history(tables.observations(spark, root))
+    return spark.read.parquet(panel_store.publish(history, new_run_dir(spark, "panel_history")))
+
+
+def backfilled_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The clean values completed with those that only the bulk CSV files hold, and the bulk value of every key."""
+    bulk = wide_csv.long_panel(tables.wide_lines(spark, root), keep_source=True)
+    return panel.backfill(load_clean_values(spark, root), bulk)
+
+
+def indicator_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of the yearly growth of every two indicators over the areas and years they share."""
+    return summaries.growth_correlations(growth_rates(spark, root))
 
 
 def clean_values(spark: SparkSession, root: str) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import panel, poverty, summaries
 from panelcast.plans import poverty_forecast as pf
+from panelcast.plans import trend_jobs
 from panelcast.plans.panel_jobs import (
     INCOME_CODE,
     POPULATION_CODE,
     REPORTED_HEADCOUNT_CODE,
     load_clean_values,
+    upsert_panel,
 )
-from panelcast.session import checkpointed
+from panelcast.session import checkpointed, new_run_dir
 from panelcast.sources import tables
 
 
@@ -95,6 +97,24 @@ def poverty_growth_elasticity(spark: SparkSession, root: str) -> DataFrame:
     return poverty.growth_elasticity(pf.poverty_forecast(poverty_inputs(spark, root)))
 
 
+def poverty_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's change in modelled poverty between surveys, split into income growth and inequality."""
+    clean = poverty_inputs(spark, root)
+    income = pf.income_series(clean).withColumnRenamed("value", "income")
+    return poverty.change_drivers(panel.align_series(pf.survey_sigma(clean), income, ["area_name"]))
+
+
+def stored_panel_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """The trend and the poverty forecast in one table, both computed from a panel that is stored once."""
+    stored = new_run_dir(spark, "stored_panel_analyses")
+    upsert_panel(tables.observations(spark, root), stored)
+    keys = ["area_name", "series_name", "period", "kind"]
+    trend = trend_jobs.trend_forecast(spark, stored).select(F.lit("trend").alias("analysis"), *keys, "estimate")
+    headcounts = poverty_forecast(spark, stored).withColumn("series_name", F.lit("headcount_pct"))
+    return trend.unionByName(headcounts.select(
+        F.lit("poverty").alias("analysis"), *keys, F.col("headcount_pct").alias("estimate")))
+
+
 def poor_population_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Number of poor people per region and year: headcount share times population."""
     clean = poverty_inputs(spark, root)

@@ -32,6 +32,14 @@ def segment_bounds(spark: SparkSession, root: str, max_breaks: int = 5, min_leng
     )
 
 
+def segment_break_summary(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """Per series: observations, kept trend breaks and mean segment length in observations."""
+    found = _segmented(spark, root, max_breaks, min_length).groupBy(*KEYS).agg(
+        F.count("*").alias("n_obs"), F.count_distinct("segment").alias("_segments"))
+    return found.select(*KEYS, "n_obs", (F.col("_segments") - 1).alias("n_breaks"),
+                        (F.col("n_obs") / F.col("_segments")).alias("mean_segment_length"))
+
+
 def segment_assignment(spark: SparkSession, root: str, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
     """Segment of every observation, from the one-pass segmentation (agrees with ``segments.assign_segments``)."""
     return _segmented(spark, root, max_breaks, min_length).select(*KEYS, "period", "idx", "segment", "value")

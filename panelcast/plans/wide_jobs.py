@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from panelcast.operators import revisions
 from panelcast.operators.reshape import panel_to_wide
 from panelcast.plans import ingest as ingest_plan
 from panelcast.plans import trend_forecast as tf
-from panelcast.session import new_run_dir
+from panelcast.session import new_run_dir, shared_dir
 from panelcast.sources import tables, wide_csv
 
 
@@ -42,8 +43,8 @@ def wide_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_wide_release(spark: SparkSession, root: str) -> DataFrame:
-    """Stores quarantine and long panel in a fresh run folder under the shared folder and returns the stored panel."""
-    out = new_run_dir(spark, "ingest_wide_release")
+    """Stores quarantine and long panel under the shared folder, in place of those of earlier runs over ``root``."""
+    out = shared_dir(spark, "panelcast", "ingest_wide_release", hashlib.sha256(root.encode()).hexdigest()[:16])
     result = ingest_plan.ingest(tables.wide_lines(spark, root), out)
     return ingest_plan.read_ingested(spark, result)
 

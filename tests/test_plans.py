@@ -56,7 +56,7 @@ def _combined_before_exchange(p: str) -> bool:
 
 def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    assert _combined_before_exchange(plan(panel_jobs.current_panel(spark, root)))
+    assert _combined_before_exchange(plan(panel_jobs.load_current_panel(spark, root)))
     from panelcast.sources import tables, wide_csv
 
     assert _combined_before_exchange(plan(wide_csv.long_panel(tables.wide_lines(spark, root))))
