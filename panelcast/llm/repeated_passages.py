@@ -10,7 +10,9 @@ Sorting whole documents this way would take as many rounds as the longest one ha
 of ``size`` bytes is sorted with those that hold the same anchor, the 24 bytes with the smallest
 hash within it. Equal strings have equal anchors at equal places, so nothing is lost, and a
 collection has at most 2 * ``size`` - 24 columns. Spark's sorted shuffle files are the sequential
-external files: tasks stream through them and keep only strings that are new.
+external files: tasks stream through them and keep only strings that are new. Fragments that equal
+one of an earlier document in the same batch are settled before the shuffle, so a passage that
+very many documents share reaches the sort about once per batch.
 
 Null texts count as empty. Rows with a null id come after all others. Rows that share an id are taken for
 deliveries of one document. An empty table gives an empty result.
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +126,14 @@ def _aligned(fragments: list[bytes], low: np.ndarray, size: int) -> np.ndarray:
                          dtype=np.uint8).reshape(-1, width)
 
 
+def _settled(keys: np.ndarray, pieces: pa.Array) -> np.ndarray:
+    """Whether each piece equals one with a smaller key, so that all its strings are repeats."""
+    code = pieces.dictionary_encode().indices.to_numpy()
+    least = np.full(len(code), LAST)
+    np.minimum.at(least, code, keys)
+    return keys > least[code]
+
+
 def _runs(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first and last column of every run of true values."""
     edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -153,10 +164,13 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             hit = np.flatnonzero(np.isin(hashes.astype(np.uint64) ^ number.astype(np.uint64) * spread, listed))
             for part in np.array_split(hit, len(hit) // 100_000 + 1):
                 low = begin[part] - at[part] + size - ANCHOR
-                pieces = [data[n][a:b + size] for n, a, b in zip(number[part], begin[part], end[part])]
+                pieces = pa.array(
+                    [data[n][a:b + size] for n, a, b in zip(number[part], begin[part], end[part])], pa.binary())
+                keys = batch.column(0).to_numpy()[number[part]]
+                pieces = pc.if_else(pa.array(_settled(keys, pieces)), pa.scalar(None, pa.binary()), pieces)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[part]), pa.array(batch.column(0).to_numpy()[number[part]]), pa.array(begin[part]),
-                    pa.array(low), pa.array(pieces, pa.binary())], ["anchor", "key", "begin", "low", "piece"])
+                    pa.array(hashes[part]), pa.array(keys), pa.array(begin[part]), pa.array(end[part] + size),
+                    pa.array(low), pieces], ["anchor", "key", "start", "end", "low", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor and key, so whatever a string repeats came before it."""
@@ -193,7 +207,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     def stored(rows: DataFrame, name: str) -> DataFrame:
         """Each step is stored, and its shuffle files are deleted before the next one makes its own."""
         with session_conf(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-            rows.write.parquet(f"{folder}/{name}")
+            rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return docs.sparkSession.read.parquet(f"{folder}/{name}")
 
     documents = Window.partitionBy("anchor")
@@ -201,10 +215,12 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     shared = seen.select("key", "anchor", (F.max("key").over(documents) > F.min("key").over(documents)).alias("shared"))
     # a document has fewer anchors than bytes, so these lists are no longer than the document
     wanted = stored(shared.where("shared").groupBy("key").agg(F.collect_list("anchor").alias("anchors")), "wanted")
-    pieces = texts.join(wanted, "key").mapInArrow(
-        cut, "anchor long, key long, begin long, low long, piece binary")
-    spans = pieces.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(
-        compare, "key long, start long, end long")
+    # neighbouring pieces overlap, so they take little room when stored, and the texts' shuffle files can go
+    pieces = stored(texts.join(wanted, "key").mapInArrow(
+        cut, "anchor long, key long, start long, end long, low long, piece binary"), "pieces")
+    open_pieces = pieces.where("piece is not null").select("anchor", "key", "start", "low", "piece")
+    spans = open_pieces.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(
+        compare, "key long, start long, end long").union(pieces.where("piece is null").select("key", "start", "end"))
     removed = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed")
     return texts.join(removed, "key", "left").mapInArrow(
         remove, "key long, n_bytes long, n_removed long, n_spans long, kept binary").select(

@@ -147,17 +147,30 @@ def test_dense_clusters_keep_every_link(spark, monkeypatch):
     assert {(r.node, r.component) for r in connected_components(links).collect()} == {(p, 0) for p in points}
 
 
-def test_repeated_passages(docs, nothing):
+def check_repeats(table, texts):
+    """Compare with a direct search for every string of 50 bytes."""
     first = {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         for at in range(len(data) - 49):
             first.setdefault(data[at:at + 50], i)
-    got = {row.id: row for row in repeated_passages.remove_repeats(docs).collect()}
-    for i, text in enumerate(TEXTS):
+    got = {row.id: row for row in repeated_passages.remove_repeats(table).collect()}
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = {j for at in range(len(data) - 49) if first[data[at:at + 50]] < i for j in range(at, at + 50)}
         kept = bytes(b for j, b in enumerate(data) if j not in gone)
         assert hashlib.sha256(got[i].kept).digest() == hashlib.sha256(kept).digest()
         assert (got[i].n_removed, got[i].n_spans) == (len(gone), sum(j - 1 not in gone for j in gone))
+
+
+def test_repeated_passages(docs, nothing):
+    check_repeats(docs, TEXTS)
     assert repeated_passages.remove_repeats(nothing).count() == 0
+
+
+def test_passage_that_many_documents_share(spark):
+    rng = np.random.default_rng(1)
+    # made-up words around one passage, cut at different places
+    texts = [" ".join(map(str, rng.integers(0, 10 ** 6, i % 13))) + (SENTENCE * 3)[i % 7:200 - i % 5] + str(i) * (i % 40)
+             for i in range(300)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
