@@ -2,7 +2,9 @@
 
 import pytest
 
-from panelcast.operators import panel, poverty, quality, summaries, trend
+from panelcast.operators import panel, poverty, quality, requests, summaries, trend
+from panelcast.plans.poverty_forecast import poverty_outlook
+from panelcast.plans.trend_forecast import forecast_accuracy
 
 CLEAN = "area_name string, series_code string, period int, series_name string, value double"
 FORECAST = "area_name string, period int, kind string, income double, headcount_pct double"
@@ -87,3 +89,25 @@ def test_trend_against_observations(spark):
                                   "area_name string, series_name string, period int, kind string, observed double, estimate double")
     assert rows(trend.compare_trend(lines)) == [
         ("A", "n", "estimate", 2000, 1.5), ("A", "n", "estimate", 2001, 2.0), ("A", "n", "observed", 2000, 1.0)]
+
+
+def test_forecast_accuracy(spark):
+    tested = spark.createDataFrame([("n", 10.0, 12.0), ("n", 0.0, 4.0), ("n", 5.0, None), ("m", 0.0, 1.0)],
+                                   "series_name string, observed double, forecast double")
+    assert rows(forecast_accuracy(tested)) == [("m", 1, 1.0, None), ("n", 2, 3.0, 20.0)]
+
+
+def test_poverty_outlook(forecast):
+    assert rows(poverty_outlook(forecast)) == [("A", 2002, 30.0, 2003, 20.0, -10.0), ("B", 2001, None, None, None, None)]
+
+
+def test_request_answer_status(spark):
+    checks = spark.createDataFrame(
+        [(1, False, True, True), (2, True, False, True), (3, True, False, True), (4, True, True, False), (5, True, True, True)],
+        "request_id int, range_ok boolean, area_known boolean, series_known boolean").selectExpr(
+        "*", "false as area_near", "true as has_horizon", "cast(null as int) as repeat_of")
+    # request 2 names an area that is not registered but has observations
+    answers = spark.createDataFrame([(2, "history"), (2, "history"), (2, "forecast")], "request_id int, kind string")
+    assert [row[:4] for row in rows(requests.answer_status(checks, answers))] == [
+        (1, "reversed_range", 0, 0), (2, "answered", 2, 1), (3, "unknown_area", 0, 0),
+        (4, "unknown_series", 0, 0), (5, "no_data", 0, 0)]
