@@ -5,7 +5,7 @@ windows. Fixed limits reject texts that are too short or repeat themselves. The
 judged by its shape: the counts become a vector of transformed rates, a minimum
 covariance determinant estimate gives the centre and spread of the bulk of each language
 and source, and vectors whose squared Mahalanobis distance exceeds a chi-squared limit
-are rejected. All of it is DataFrame expressions.
+are rejected. A text is never further off for being long. All of it is DataFrame expressions.
 
 Null and empty texts have zero words and fail the fixed limits. Null languages and
 sources form groups of their own. Groups with fewer than ``min_group`` usable rows are
@@ -22,7 +22,7 @@ from panelcast.llm.text import text_or_empty
 from panelcast.session import broadcast_if_small, checkpointed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-FEATURES = ["f_length", "f_word", "f_symbols", "f_lines", "f_repeats"]
+FEATURES = ["f_word", "f_symbols", "f_lines", "f_repeats", "f_length"]  # length last: see _distance
 WHITE = " \t\n\x0b\x0c\r"
 
 
@@ -69,7 +69,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
+    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words``."""
     text = text_or_empty(text_col)
 
     def counts(text: Column) -> Column:
@@ -80,14 +80,16 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"),
                 repeated_words(w).alias("repeats"))).alias("words"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
-            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
+            _let(lines, lambda x: F.struct(
+                F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeats"))).alias("lines"))
 
     found = docs.withColumn("_counts", _let(text, counts))
     return found.withColumns({
         "n_words": F.col("_counts.words.n").cast("long"),
         "word_chars": F.col("_counts.words.chars").cast("long"),
         "n_symbols": F.col("_counts.n_symbols").cast("long"),
-        "n_dup_lines": F.col("_counts.n_dup_lines").cast("long"),
+        "n_lines": F.col("_counts.lines.n").cast("long"),
+        "n_dup_lines": F.col("_counts.lines.repeats").cast("long"),
         "n_repeat_words": F.col("_counts.words.repeats").cast("long"),
     }).drop("_counts")
 
@@ -96,11 +98,11 @@ def shape_vector() -> dict[str, Column]:
     """Counts as rates, transformed so that ordinary texts are close to normally distributed."""
     n = F.greatest(F.col("n_words"), F.lit(1))
     return {
-        "f_length": F.log(n),
         "f_word": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / n),
         "f_symbols": F.asin(F.sqrt(F.least(F.col("n_symbols") / n, F.lit(1.0)))),
-        "f_lines": F.log1p(F.col("n_dup_lines")),
+        "f_lines": F.asin(F.sqrt(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)))),
         "f_repeats": F.asin(F.sqrt(F.least(F.col("n_repeat_words") / n, F.lit(1.0)))),
+        "f_length": F.log(n),
     }
 
 
@@ -123,8 +125,13 @@ def _factor(stats: DataFrame, floor: list[float]) -> DataFrame:
     return stats.select("group", *[f"m_{f}" for f in FEATURES], *[f"l_{i}_{j}" for i, j in lower])
 
 
-def _distance(rows: DataFrame, name: str) -> DataFrame:
-    """Squared Mahalanobis distance by forward substitution."""
+def _distance(rows: DataFrame, name: str, long_is_far: bool = True) -> DataFrame:
+    """Squared Mahalanobis distance by forward substitution.
+
+    Without ``long_is_far`` it is the least distance of any text with the same rates and at
+    most this length. The last term alone depends on the length, so it counts only for texts
+    that are shorter than their rates suggest.
+    """
     solved: list[str] = []
     for i, f in enumerate(FEATURES):
         rest = F.col(f) - F.col(f"m_{f}")
@@ -132,12 +139,14 @@ def _distance(rows: DataFrame, name: str) -> DataFrame:
             rest = rest - F.col(f"l_{i}_{k}") * F.col(z)
         rows = rows.withColumn(f"_z{i}", rest / F.col(f"l_{i}_{i}"))
         solved.append(f"_z{i}")
+    if not long_is_far:
+        rows = rows.withColumn(solved[-1], F.least(F.col(solved[-1]), F.lit(0.0)))
     total = sum((F.col(z) * F.col(z) for z in solved[1:]), F.col(solved[0]) * F.col(solved[0]))
     return rows.withColumn(name, total).drop(*solved)
 
 
 def covariance_estimates(
-    vectors: DataFrame, share: float = 0.75, steps: int = 4, floor: tuple[float, ...] = (0.05, 0.002, 0.002, 0.05, 0.02),
+    vectors: DataFrame, share: float = 0.75, steps: int = 4, floor: tuple[float, ...] = (0.002, 0.002, 0.02, 0.02, 0.05),
 ) -> DataFrame:
     """Minimum covariance determinant estimate of every ``group`` of ``vectors``.
 
@@ -190,7 +199,7 @@ def judge(
                 .withColumn("group", F.when(F.col("rows").isNotNull(), F.col("group")).otherwise("")).drop("rows"))
 
     estimates = covariance_estimates(checkpointed(grouped(usable.select("group", *FEATURES))))
-    judged = _distance(grouped(shaped).join(estimates, "group", "left"), "d2")
+    judged = _distance(grouped(shaped).join(estimates, "group", "left"), "d2", long_is_far=False)
     distance = F.col("d2") / F.col("scale")
     return judged.select("id", "digest", *COUNTS, "base_failed", distance.alias("distance"), (
         ~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"))

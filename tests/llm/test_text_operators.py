@@ -75,6 +75,19 @@ def test_quality_rules_reject_a_different_make(spark, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def test_long_texts_pass_the_quality_rules(spark):
+    rng = np.random.default_rng(2)
+
+    def text(lines):  # made-up lines of random words; one line in fifty is a repeated heading
+        return "\n".join("Notes and sources" if i % 50 == 49 else " ".join(map(str, rng.integers(10 ** 4, 10 ** 5, 10)))
+                         for i in range(lines))
+    texts = [text(n) for n in [*rng.integers(8, 60, 300), 2000, 10_000]]
+    texts.append("\n".join([*texts[0].split("\n")[:6], *["Page"] * 60]))  # nearly all lines are the same
+    table = spark.createDataFrame([(i, text, "en", "a") for i, text in enumerate(texts)],
+                                  "doc_id long, text string, lang string, source string")
+    assert {row.id for row in quality_rules.judge(table).collect() if not row.kept} == {302}
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, "word " * (i % 50), "abcd"[min(i % 9, 3)]) for i in range(3000)]
     got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
