@@ -2,8 +2,8 @@
 
 Pages of one host share a template. Every page's element tree is aligned with a reference
 page of its host by simple tree matching, and the contents of aligned nodes are compared over
-all pages of the host. Nodes whose text stays the same are template; slots that vary hold
-content. Which varying slots are the article follows from the page's own structure: parts
+all pages of the host. Text that the reference page lacks is compared by its path of tags instead.
+Nodes whose text stays the same are template; slots that vary hold content. Which varying slots are the article follows from the page's own structure: parts
 that HTML marks as navigation, headers, footers, asides, forms and the like, or whose class or
 id says so, are never content.
 
@@ -14,6 +14,7 @@ beyond the markup. An empty table gives an empty result.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -97,12 +98,16 @@ def excluded(node: Node, inside_article: bool) -> bool:
 
 
 class Block:
-    """A block-level element or, as a leaf, a run of text; ``slot`` is its aligned node of the reference page."""
+    """A block-level element or, as a leaf, a run of text; ``slot`` is its aligned node of the reference page.
 
-    __slots__ = ("tag", "text", "children", "slot", "article")
+    ``path`` is a checksum of the tags from the top of the page down to the block.
+    """
+
+    __slots__ = ("tag", "text", "children", "slot", "article", "path")
 
-    def __init__(self, tag: str, article: bool, text: str = "") -> None:
+    def __init__(self, tag: str, article: bool, text: str = "", above: int = 0) -> None:
         self.tag, self.text, self.article = tag, text, article
+        self.path = zlib.crc32(f"/{tag}".encode("utf-8", "replace"), above)
         self.children: list[Block] = []
         self.slot = -1
 
@@ -117,7 +122,7 @@ def block_tree(root: Node) -> Block:
         text = " ".join("".join(run).split())
         run.clear()
         if text:
-            parent.children.append(Block("#text", parent.article, text))
+            parent.children.append(Block("#text", parent.article, text, parent.path))
 
     while stack:  # without recursion: broken pages can be nested very deeply
         what, part, parent = stack.pop()
@@ -134,7 +139,7 @@ def block_tree(root: Node) -> Block:
             stack += [("open", inner, parent) for inner in reversed(part.parts)]
         else:
             end(parent)
-            block = Block(part.tag, parent.article or part.tag in ("article", "main"))
+            block = Block(part.tag, parent.article or part.tag in ("article", "main"), above=parent.path)
             parent.children.append(block)
             stack.append(("end", None, block))
             stack += [("open", inner, block) for inner in reversed(part.parts)]
@@ -198,11 +203,29 @@ def _matched(left: list[Block], right: list[Block]) -> list[tuple[Block, Block]]
     return pairs
 
 
-def page_blocks(html: str, reference: Block) -> list[tuple[int, str]]:
-    """Slot and text of every block that may be content: those of the article, if the page marks one."""
+class Reference:
+    """A host's reference page: its numbered blocks, and where each text stands."""
+
+    def __init__(self, html: str) -> None:
+        self.tree = numbered(html)
+        found = leaves(self.tree)
+        self.texts = {block.slot: block.text for block in found}
+        self.places = {(block.path, block.text): block.slot for block in reversed(found)}
+
+
+def page_blocks(html: str, reference: Reference) -> list[tuple[int, str]]:
+    """Slot and text of every block that may be content: those of the article, if the page marks one.
+
+    A text that differs from its partner's takes the slot where the reference page has it under
+    the same path. If it has it nowhere, a negative number made from the path is the slot, so that
+    pages agree on the text without the reference page.
+    """
     page = block_tree(parse(html))
-    align(page, reference)
+    align(page, reference.tree)
     found = leaves(page)
+    for block in found:
+        if reference.texts.get(block.slot) != block.text:
+            block.slot = reference.places.get((block.path, block.text), -1 - (block.path >> 1))
     marked = [block for block in found if block.article]
     return [(block.slot, block.text) for block in marked or found]
 
@@ -236,14 +259,14 @@ def main_text(
         "blocks", F.array(F.struct(F.lit(0).alias("slot"), F.lit("").alias("text")))).schema
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, Block] = {}
+        known: dict[str, Reference] = {}
         for batch in batches:
             found = []
             for html, reference in zip(batch["html"], batch["reference"]):
                 if reference not in known:
                     if len(known) >= 200:
                         known.clear()
-                    known[reference] = numbered(reference)
+                    known[reference] = Reference(reference)
                 found.append([{"slot": slot, "text": text} for slot, text in page_blocks(html, known[reference])])
             yield batch[[*names, "host"]].assign(blocks=found)
 
@@ -253,9 +276,9 @@ def main_text(
         "blocks", lambda b: F.struct(b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"))).alias("marks"))
     different = different.dropDuplicates(["host", "body"])
     sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
-    votes = different.select("host", F.explode(F.array_distinct("marks")).alias("mark")).where("mark.slot >= 0").groupBy(
+    votes = different.select("host", F.explode(F.array_distinct("marks")).alias("mark")).groupBy(
         "host", "mark").agg(F.count(F.lit(1)).alias("n"))
-    # at most 1 / share texts per slot of the reference page can pass
+    # a host's template has at most 1 / share times as many texts as its average page
     template = votes.join(broadcast_if_small(checkpointed(sizes)), "host").where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(
         F.collect_list("mark").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("template"), F.struct(
