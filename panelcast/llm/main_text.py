@@ -7,8 +7,8 @@ Nodes whose text stays the same are template; slots that vary hold content. Whic
 that HTML marks as navigation, headers, footers, asides, forms and the like, or whose class or
 id says so, are never content.
 
-Null pages and pages without text give an empty text. Hosts with one page have no template
-beyond the markup. An empty table gives an empty result.
+Null pages and pages without text give an empty text. Hosts with one or two different pages have no
+template beyond the markup: two pages that agree may as well be versions of one article. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -243,12 +243,13 @@ def numbered(html: str) -> Block:
 
 def main_text(
     pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), url_col: str = "url", html_col: str = "html",
-    min_pages: int = 10, share: float = 0.8,
+    min_pages: int = 3, share: float = 0.8, few_pages: int = 10,
 ) -> DataFrame:
     """The ``keys`` of every page with its main ``text``: blocks in page order, one per line.
 
     A block is template if the same text fills the same slot on at least ``share`` of a host's
-    different pages, of which there must be ``min_pages``. Copies of a page count once.
+    different pages, of which there must be ``min_pages``. Hosts with fewer than ``few_pages`` need it
+    on all of them. Copies of a page count once, pages without text not at all.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[^/]*//([^/?#]+)", 1), F.lit("")))
     names = [f"k{i}" for i in range(len(keys))]  # so that no key clashes with the columns below
@@ -274,12 +275,13 @@ def main_text(
     # one vote per different page of a host
     different = blocks.select("host", F.xxhash64("blocks").alias("body"), F.transform(
         "blocks", lambda b: F.struct(b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"))).alias("marks"))
-    different = different.dropDuplicates(["host", "body"])
+    different = different.where(F.size("marks") > 0).dropDuplicates(["host", "body"])
     sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
     votes = different.select("host", F.explode(F.array_distinct("marks")).alias("mark")).groupBy(
         "host", "mark").agg(F.count(F.lit(1)).alias("n"))
     # a host's template has at most 1 / share times as many texts as its average page
-    template = votes.join(broadcast_if_small(checkpointed(sizes)), "host").where(F.col("n") >= share * F.col("pages")).groupBy("host").agg(
+    template = votes.join(broadcast_if_small(checkpointed(sizes)), "host").where(
+        F.col("n") >= F.when(F.col("pages") < few_pages, F.col("pages")).otherwise(share * F.col("pages"))).groupBy("host").agg(
         F.collect_list("mark").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("template"), F.struct(
         b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"))), F.lit(False)))
