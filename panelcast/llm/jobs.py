@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, language, line_quality, main_text, mixing, packing, quality_rules, repeated_passages, simhash, tokens, toxicity
+from panelcast.llm import exact_dedup, language, line_quality, main_text, mixing, packing, quality_rules, repeated_passages, sharding, simhash, tokens, toxicity
 from panelcast.llm.text import held_out
 from panelcast.llm.training import labelled_texts
 from panelcast.session import checkpointed
@@ -88,3 +88,10 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes or more that an earlier one holds."""
     return repeated_passages.remove_repeats(_table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there, for eight shards of nearly equal bytes."""
+    return sharding.assign_shards(_table(spark, folder, "documents"), shards=8).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
