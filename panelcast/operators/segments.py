@@ -104,6 +104,16 @@ def assign_segments(indexed: DataFrame, bounds: DataFrame, keys: Sequence[str] =
     return marked.filter(F.col("_row") == 1).select(*keys, "period", "idx", F.col("segment").cast("int"), "value")
 
 
+def last_segment_start(breaks: Column, most: Column, n: Column, min_length: int) -> Column:
+    """Where the last segment starts if only the ``most`` highest-ranked breaks are candidates.
+
+    ``breaks`` is a small array of (idx, rank) by position; ``n`` is the length of the series.
+    """
+    cands = F.transform(F.filter(breaks, lambda b: b["rank"] <= most), lambda b: b["idx"])
+    kept = F.filter(cands, lambda b, i: F.coalesce(F.try_element_at(cands, i + 2), n) - b >= min_length)
+    return F.coalesce(F.array_max(kept), F.lit(0))
+
+
 def segment_frame(
     series: DataFrame,
     keys: Sequence[str] = SERIES_KEY,

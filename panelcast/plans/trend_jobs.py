@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import panel, segments, trend
+from panelcast.operators import optimal_segments as best
+from panelcast.operators import panel, robust_trend, segments, trend
 from panelcast.plans import trend_forecast as tf
-from panelcast.plans import vintages
-from panelcast.plans.panel_jobs import load_series
+from panelcast.plans import reconciled_forecast as reconciled
+from panelcast.plans import release_refresh as refresh
+from panelcast.plans import tuned_trend, vintages
+from panelcast.plans.panel_jobs import POPULATION_CODE, load_clean_values, load_series
+from panelcast.session import checkpointed, new_run_dir
 from panelcast.sources import tables
 
 KEYS = list(panel.SERIES_KEY)
@@ -128,3 +132,32 @@ def forecast_vintage_change(spark: SparkSession, root: str, as_of: str = "2007-0
 def trend_forecast_intervals(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
     """Forecast rows of every series with a 95% prediction interval from the last segment's fit."""
     return tf.trend_forecast_intervals(load_series(spark, root), KEYS, predict_end)
+
+
+def tuned_trend_forecast(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """Forecast of every series with the number of trend breaks that best forecasts its last three observations."""
+    return tuned_trend.tuned_trend_forecast(load_series(spark, root), KEYS, predict_end=predict_end)
+
+
+def release_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """What each release touched, as the releases are loaded one by one into a new store under the shared folder."""
+    folder = new_run_dir(spark, "release_refresh")
+    return refresh.load_releases(tables.observations(spark, root), f"{folder}/store", f"{folder}/releases")
+
+
+def optimal_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The segments that fit every series best overall, with a price on each break."""
+    return best.optimal_segments(load_series(spark, root), KEYS)
+
+
+def suspect_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values far off their own series' long-run trend, such as typing and unit errors."""
+    return robust_trend.suspect_values(load_series(spark, root), KEYS)
+
+
+def reconciled_forecast(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """Population forecasts of areas and regions, adjusted so that the areas of a region add up to it."""
+    population = load_clean_values(spark, root).where(F.col("series_code") == POPULATION_CODE)
+    # areas and regions are forecast in branches of their own, which share this input
+    values = checkpointed(population.select("area_name", "period", "value"))
+    return reconciled.reconciled_forecast(values, tables.areas(spark, root), predict_end)

@@ -108,8 +108,8 @@ def test_stream_merge_is_order_independent_and_idempotent(spark, tmp_path):
         path = str(tmp_path / name)
         for i in range(0, len(order), 3):
             batch = _obs(spark, order[i:i + 3])
-            panel_upsert.merge_into_panel(batch, path, buckets=4)
-        # replaying the last batch changes nothing
-        panel_upsert.merge_into_panel(_obs(spark, order[-3:]), path, buckets=4)
+            panel_upsert.merge_into_panel(batch, path, i)
+        # records that arrive again change nothing
+        panel_upsert.merge_into_panel(_obs(spark, order[-3:]), path, len(order))
         got = sorted(tuple(r) for r in panel_upsert.read_stored_panel(spark, path).collect())
         assert got == want
