@@ -3,9 +3,11 @@
 Pages of one host share a template. Every page's element tree is aligned with a reference
 page of its host by simple tree matching, and the contents of aligned nodes are compared over
 all pages of the host. Text that the reference page lacks is compared by its path of tags instead.
-Nodes whose text stays the same are template; slots that vary hold content. Which varying slots are the article follows from the page's own structure: parts
-that HTML marks as navigation, headers, footers, asides, forms and the like, or whose class or
-id says so, are never content.
+Nodes whose text stays the same are template; slots that vary hold content. Menus, adverts and reader comments vary too:
+these go by what HTML says, or by the names that a block's author gave it, unless the block holds the article.
+
+Only outlines of pages (tags and digests of texts) are brought together by host. Pages themselves stay
+where they are until it is known which of their blocks are template.
 
 Null pages and pages without text give an empty text. Hosts with one or two different pages have no
 template beyond the markup: two pages that agree may as well be versions of one article. An empty table gives an empty result.
@@ -15,10 +17,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,29 +32,30 @@ from panelcast.session import broadcast_if_small, checkpointed
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
-NOT_TEXT = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
+NOT_TEXT = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select",
             "textarea", "iframe", "object", "svg", "canvas", "menu", "dialog", "audio", "video"}
-NOT_TEXT_NAME = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|login|masthead|menu|nav\w*|newsletter|"
-    r"notices?|pagination|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])", re.I)
+# Words that say what a block is for: the first kind anywhere in a class or id, the second kind at its end only
+# ("site-header", but not "header-image"). Names such as "no-sidebar" say something about another block.
+PURPOSE = {"ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
+           "cookies", "disqus", "newsletter", "pagination", "popup", "promo", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+PURPOSE_LAST = {"banner", "footer", "header", "login", "masthead", "menu", "nav", "navbar", "navigation", "notice", "notices",
+                "related", "share", "sharing", "toolbar", "widget"}
+ABOUT_OTHERS = {"no", "has", "with", "without", "hide", "show"}
+NAME_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 # An element of the first kind ends an open element of the second kind: authors may leave out these end tags.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 CLOSES |= dict.fromkeys(["p", "div", "ul", "ol", "dl", "table", "section", "article", "h1", "h2", "h3", "h4", "h5", "h6",
                          "pre", "blockquote", "footer", "header", "nav", "aside", "form", "hr", "main"], {"p"})
-ALIGNED_PAIRS = 40_000  # larger pairs of child lists are aligned by equal text and order instead of by scores
 
 
 class Node:
     """An element, with its parts in order: text or further elements."""
 
-    __slots__ = ("tag", "name", "parts")
-
-    def __init__(self, tag: str, name: str) -> None:
-        self.tag, self.name, self.parts = tag, name, []
+    __slots__ = ("tag", "name", "parts", "parent", "size", "holds_article")
 
-    def children(self) -> list[Node]:
-        return [part for part in self.parts if isinstance(part, Node)]
+    def __init__(self, tag: str, name: str, parent: Node | None = None) -> None:
+        self.tag, self.name, self.parts, self.parent, self.size, self.holds_article = tag, name, [], parent, 0, False
 
 
 class _Tree(HTMLParser):
@@ -68,7 +73,7 @@ class _Tree(HTMLParser):
             if self.open[depth].tag not in INLINE and self.open[depth].tag != "p":
                 break
         named = dict(attrs)
-        node = Node(tag, f"{named.get('class') or ''} {named.get('id') or ''}".strip())
+        node = Node(tag, f"{named.get('class') or ''} {named.get('id') or ''}".strip(), self.open[-1])
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -88,13 +93,39 @@ def parse(html: str) -> Node:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    mark_article(tree.root)
     return tree.root
 
 
+def mark_article(root: Node) -> None:
+    """Mark the longest article of a page, or else its first main heading, and all that it lies in."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [part for part in node.parts if isinstance(part, Node) and part.tag not in NOT_TEXT]
+    for node in reversed(nodes):
+        node.size += sum(len(part) for part in node.parts if isinstance(part, str))
+        if node.parent:
+            node.parent.size += node.size
+    article = max((node for node in nodes if node.tag in ("article", "main")), key=lambda node: node.size, default=None)
+    article = article or next((node for node in nodes if node.tag == "h1"), None)
+    while article:
+        article.holds_article, article = True, article.parent
+
+
+def purpose_in_name(name: str, inside_article: bool) -> bool:
+    """Whether one of an element's classes or its id names a part that isn't content."""
+    for word in name.split():
+        parts = [part.lower() for part in NAME_PARTS.split(word) if part]
+        if parts and parts[0] not in ABOUT_OTHERS and (
+                not PURPOSE.isdisjoint(parts) or parts[-1] in PURPOSE_LAST and not (parts[-1] == "header" and inside_article)):
+            return True
+    return False
+
+
 def excluded(node: Node, inside_article: bool) -> bool:
-    """Whether HTML or the node's name says that it isn't part of an article."""
-    return node.tag in NOT_TEXT or (node.tag == "header" and not inside_article) or bool(
-        node.name and node.tag not in ("html", "body", "article", "main") and NOT_TEXT_NAME.search(node.name))
+    """Whether HTML or the node's name says that it isn't part of an article. What holds the article stays."""
+    return node.tag in NOT_TEXT or not node.holds_article and (
+        node.tag == "form" or (node.tag == "header" and not inside_article) or bool(node.name) and purpose_in_name(node.name, inside_article))
 
 
 class Block:
@@ -170,121 +201,166 @@ def align(page: Block, reference: Block) -> None:
         stack += _matched(a.children, b.children)
 
 
-def _likeness(a: Block, b: Block) -> int:
-    """0 for different tags; more for equal text or an equal first child."""
-    if a.tag != b.tag:
-        return 0
-    x, y = (node.children[0].text if node.children else node.text for node in (a, b))
-    return 2 + 3 * (x == y)
+def _first_text(block: Block) -> tuple[str, str]:
+    return block.tag, block.children[0].text if block.children else block.text
 
 
 def _matched(left: list[Block], right: list[Block]) -> list[tuple[Block, Block]]:
-    if len(left) * len(right) > ALIGNED_PAIRS:
-        waiting: dict[tuple[str, str], list[Block]] = {}
-        for b in reversed(right):
-            waiting.setdefault((b.tag, b.children[0].text if b.children else b.text), []).append(b)
-        keys = [(a, waiting.get((a.tag, a.children[0].text if a.children else a.text))) for a in left]
-        return [(a, same.pop()) for a, same in keys if same]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, a in enumerate(left):
-        row, above = best[i + 1], best[i]
-        for j, b in enumerate(right):
-            like = _likeness(a, b)
-            row[j + 1] = max(above[j + 1], row[j], above[j] + like if like else 0)
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
+    """Partners among two lists of children: first those with equal tags and first texts, then equal tags between them."""
+    pairs, i, j = [], 0, 0
+    for a, b in [*_chain([_first_text(x) for x in left], [_first_text(x) for x in right]), (len(left), len(right))]:
+        pairs += [(left[i + x], right[j + y]) for x, y in _chain([x.tag for x in left[i:a]], [x.tag for x in right[j:b]])]
+        pairs += zip(left[a:a + 1], right[b:b + 1])
+        i, j = a + 1, b + 1
     return pairs
 
 
+def _chain(left: list, right: list) -> list[tuple[int, int]]:
+    """A long chain of positions, in order, at which two lists agree.
+
+    Equal items at both ends are paired at once. Between them, the n-th of equal items is paired with the
+    n-th one on the other side, and the longest rising sequence of such pairs stays. That takes little time for lists of any length.
+    """
+    start, end, most = 0, 0, min(len(left), len(right))
+    while start < most and left[start] == right[start]:
+        start += 1
+    while end < most - start and left[-1 - end] == right[-1 - end]:
+        end += 1
+    places: dict = {}
+    for j in range(len(right) - end - 1, start - 1, -1):
+        places.setdefault(right[j], []).append(j)
+    lasts: list[int] = []  # by length of a sequence: the smallest place at which one ends
+    links: list[tuple] = []  # and that sequence, from its end
+    for i in range(start, len(left) - end):
+        if places.get(left[i]):
+            j = places[left[i]].pop()
+            length = bisect_left(lasts, j)
+            lasts[length:length + 1] = [j]
+            links[length:length + 1] = [(i, j, links[length - 1] if length else None)]
+    middle, link = [], links[-1] if links else None
+    while link:
+        middle.append(link[:2])
+        link = link[2]
+    return [*((i, i) for i in range(start)), *reversed(middle), *((len(left) - k, len(right) - k) for k in range(end, 0, -1))]
+
+
+def content(html: str) -> tuple[Block, list[Block]]:
+    """A page's blocks, and those with text that may be content: the ones in an article, if the page marks one."""
+    page = block_tree(parse(html))
+    found = leaves(page)
+    return page, [block for block in found if block.article] or found
+
+
+def outline(html: str) -> str:
+    """A page's blocks from top to bottom as ``depth tag digest``, one per line; the digest only where text may be content."""
+    page, texts = content(html)
+    chosen, lines, stack = {id(block) for block in texts}, [], [(0, page)]
+    while stack:
+        depth, block = stack.pop()
+        digest = blake2b(block.text.encode("utf-8", "replace"), digest_size=8).hexdigest() if id(block) in chosen else ""
+        lines.append(f"{depth} {block.tag} {digest}")
+        stack += [(depth + 1, child) for child in reversed(block.children)]
+    return "\n".join(lines) if texts else ""
+
+
+def read_outline(lines: str) -> Block:
+    """The blocks of an outline, with digests for texts and a slot number for every block."""
+    above: list[Block] = []
+    for slot, line in enumerate(lines.split("\n")):
+        depth, tag, digest = line.split(" ")
+        del above[int(depth):]
+        block = Block(tag, False, digest, above[-1].path if above else 0)
+        block.slot = slot
+        if above:
+            above[-1].children.append(block)
+        above.append(block)
+    return above[0]
+
+
 class Reference:
     """A host's reference page: its numbered blocks, and where each text stands."""
 
-    def __init__(self, html: str) -> None:
-        self.tree = numbered(html)
+    def __init__(self, lines: str) -> None:
+        self.tree = read_outline(lines)
         found = leaves(self.tree)
         self.texts = {block.slot: block.text for block in found}
         self.places = {(block.path, block.text): block.slot for block in reversed(found)}
 
 
-def page_blocks(html: str, reference: Reference) -> list[tuple[int, str]]:
-    """Slot and text of every block that may be content: those of the article, if the page marks one.
+def marks(lines: str, reference: Reference) -> list[str]:
+    """Slot and digest of every text of a page that may be content.
 
     A text that differs from its partner's takes the slot where the reference page has it under
-    the same path. If it has it nowhere, a negative number made from the path is the slot, so that
-    pages agree on the text without the reference page.
+    the same path. If it has it nowhere, its path is the slot, so that pages agree on the text without the reference page.
     """
-    page = block_tree(parse(html))
+    page, found = read_outline(lines), []
+    for block in leaves(page):
+        block.slot = -1
     align(page, reference.tree)
-    found = leaves(page)
-    for block in found:
-        if reference.texts.get(block.slot) != block.text:
-            block.slot = reference.places.get((block.path, block.text), -1 - (block.path >> 1))
-    marked = [block for block in found if block.article]
-    return [(block.slot, block.text) for block in marked or found]
+    for block in leaves(page):
+        if block.text:
+            slot = block.slot if reference.texts.get(block.slot) == block.text else reference.places.get((block.path, block.text))
+            found.append(f"{f'/{block.path}' if slot is None else slot} {block.text}")
+    return found
 
 
-def numbered(html: str) -> Block:
-    """The block tree of a reference page, with a slot number for every block."""
-    tree, stack, n = block_tree(parse(html)), [], 0
-    stack.append(tree)
-    while stack:
-        block = stack.pop()
-        block.slot, n = n, n + 1
-        stack += reversed(block.children)
-    return tree
+def _in_batches(compute: Callable[..., object], kind: pa.DataType, name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace the last two columns of every batch by what ``compute`` makes of them, row by row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [compute(*pair) for pair in zip(batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, kind)], names=[*batch.schema.names[:-2], name])
+
+    return run
 
 
 def main_text(
-    pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), url_col: str = "url", html_col: str = "html",
-    min_pages: int = 3, share: float = 0.8, few_pages: int = 10,
+    pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), url_col: str = "url", html_col: str = "html", share: float = 0.8,
 ) -> DataFrame:
     """The ``keys`` of every page with its main ``text``: blocks in page order, one per line.
 
-    A block is template if the same text fills the same slot on at least ``share`` of a host's
-    different pages, of which there must be ``min_pages``. Hosts with fewer than ``few_pages`` need it
-    on all of them. Copies of a page count once, pages without text not at all.
+    A block is template if the same text fills the same slot on a ``share`` of the host's different pages, and on half a page more.
+    So three to seven pages must all hold it, and one or two pages are never enough. Copies
+    of a page count once, pages without text not at all.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[^/]*//([^/?#]+)", 1), F.lit("")))
-    names = [f"k{i}" for i in range(len(keys))]  # so that no key clashes with the columns below
-    rows = pages.select(*[F.col(key).alias(name) for key, name in zip(keys, names)], host.alias("host"),
-                        text_or_empty(html_col).alias("html"))
-    references = rows.groupBy("host").agg(F.min_by("html", F.xxhash64("html")).alias("reference"))
-    schema = rows.drop("html").withColumn(
-        "blocks", F.array(F.struct(F.lit(0).alias("slot"), F.lit("").alias("text")))).schema
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, Reference] = {}
-        for batch in batches:
-            found = []
-            for html, reference in zip(batch["html"], batch["reference"]):
-                if reference not in known:
-                    if len(known) >= 200:
-                        known.clear()
-                    known[reference] = Reference(reference)
-                found.append([{"slot": slot, "text": text} for slot, text in page_blocks(html, known[reference])])
-            yield batch[[*names, "host"]].assign(blocks=found)
-
-    blocks = checkpointed(rows.join(references, "host").select(*rows.columns, "reference").mapInPandas(split, schema))
+    html = text_or_empty(html_col)
+    page = F.struct(*[F.col(key).alias(f"k{i}") for i, key in enumerate(keys)], F.xxhash64(html).alias("html")).alias("page")
+    rows = pages.select(page, host.alias("host"), html.alias("html"))
+
+    nothing = F.lit(None).cast("string")
+    outlines = rows.select("page", "host", "html", nothing.alias("unused")).mapInArrow(
+        _in_batches(lambda html, _: outline(html), pa.string(), "outline"), rows.select("page", "host", F.lit("").alias("outline")).schema)
+    outlines = checkpointed(outlines).where("outline != ''")
+    references = outlines.groupBy("host").agg(F.min_by("outline", F.xxhash64("outline")).alias("reference"))
+    known: dict[str, Reference] = {}
+
+    def compare(lines: str, reference: str) -> list[str]:
+        if reference not in known:
+            if len(known) >= 200:
+                known.clear()
+            known[reference] = Reference(reference)
+        return marks(lines, known[reference])
+
+    aligned = outlines.join(references, "host").select("page", "host", "outline", "reference")
+    aligned = checkpointed(aligned.mapInArrow(_in_batches(compare, pa.list_(pa.string()), "marks"), aligned.select(
+        "page", "host", F.array(F.lit("")).alias("marks")).schema).withColumn("marks", F.transform("marks", lambda mark: F.xxhash64(mark))))
+
     # one vote per different page of a host
-    different = blocks.select("host", F.xxhash64("blocks").alias("body"), F.transform(
-        "blocks", lambda b: F.struct(b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"))).alias("marks"))
-    different = different.where(F.size("marks") > 0).dropDuplicates(["host", "body"])
-    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
-    votes = different.select("host", F.explode(F.array_distinct("marks")).alias("mark")).groupBy(
-        "host", "mark").agg(F.count(F.lit(1)).alias("n"))
+    different = aligned.select("host", F.xxhash64("marks").alias("body"), "marks").dropDuplicates(["host", "body"])
+    sizes = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    votes = different.select("host", F.explode(F.array_distinct("marks")).alias("mark")).groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n"))
     # a host's template has at most 1 / share times as many texts as its average page
-    template = votes.join(broadcast_if_small(checkpointed(sizes)), "host").where(
-        F.col("n") >= F.when(F.col("pages") < few_pages, F.col("pages")).otherwise(share * F.col("pages"))).groupBy("host").agg(
-        F.collect_list("mark").alias("template"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("template"), F.struct(
-        b["slot"].alias("slot"), F.xxhash64(b["text"]).alias("text"))), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return blocks.join(checkpointed(template), "host", "left").select(
-        *[F.col(name).alias(key) for key, name in zip(keys, names)], text.alias("text"))
+    template = checkpointed(votes.where("n > 2").join(sizes, "host").where(F.col("n") >= share * F.col("pages") + 0.5).groupBy("host").agg(
+        F.collect_list("mark").alias("template")))
+    places = F.filter(F.transform("marks", lambda mark, i: F.when(F.array_contains("template", mark), i)), lambda i: i.isNotNull())
+    dropped = aligned.join(template, "host").select("page", places.alias("dropped")).where(F.size("dropped") > 0)
+    dropped = checkpointed(dropped.dropDuplicates(["page"]))
+
+    def extract(html: str, dropped: list[int] | None) -> str:
+        gone = set(dropped or ())
+        return "\n".join(block.text for i, block in enumerate(content(html)[1]) if i not in gone)
+
+    left = rows.join(broadcast_if_small(dropped), "page", "left").select("page", "html", "dropped")
+    texts = left.mapInArrow(_in_batches(extract, pa.string(), "text"), left.select("page", F.lit("").alias("text")).schema)
+    return texts.select(*[F.col(f"page.k{i}").alias(key) for i, key in enumerate(keys)], "text")
