@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import panel, poverty, summaries
+from panelcast.operators import lognormal, panel, poverty, summaries
 from panelcast.plans import poverty_forecast as pf
 from panelcast.plans import trend_jobs
 from panelcast.plans.panel_jobs import (
@@ -140,3 +140,10 @@ def area_profile(spark: SparkSession, root: str) -> DataFrame:
 def poverty_outlook(spark: SparkSession, root: str, predict_end: int = 2025) -> DataFrame:
     """Per area, the last modelled headcount against the projected one at the horizon."""
     return pf.poverty_outlook(pf.poverty_forecast(poverty_inputs(spark, root), predict_end))
+
+
+def lorenz_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Inequality, headcount and poverty gap of every survey, from a lognormal distribution fitted to its five shares."""
+    clean = poverty_inputs(spark, root)
+    income = pf.income_series(clean).withColumnRenamed("value", "income")
+    return lognormal.lorenz_headcounts(panel.align_series(pf.aligned_shares(clean), income, ["area_name"], "left"))

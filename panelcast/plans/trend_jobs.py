@@ -161,3 +161,8 @@ def reconciled_forecast(spark: SparkSession, root: str, predict_end: int = 2015)
     # areas and regions are forecast in branches of their own, which share this input
     values = checkpointed(population.select("area_name", "period", "value"))
     return reconciled.reconciled_forecast(values, tables.areas(spark, root), predict_end)
+
+
+def forecast_stability(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
+    """How much every series' forecast for ``predict_end`` moved from release to release."""
+    return vintages.forecast_stability(tables.observations(spark, root), predict_end)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import parse_number
@@ -69,3 +69,43 @@ def forecast_vintage_change(observations: DataFrame, as_of: str | datetime, pred
         *SERIES, "n_obs_then", "n_obs_now", "forecast_then", "forecast_now",
         (F.col("forecast_now") - F.col("forecast_then")).alias("change"),
     )
+
+
+def series_versions(observations: DataFrame) -> DataFrame:
+    """Clean series as they were after each release that changed them: ``area_name, series_name, at, until, period, value``.
+
+    ``at`` is the publication that made the version, ``until`` the one that ended it (null for the latest). A value is
+    repeated only for versions of its own series, so a release costs as much as the series that it touches.
+    """
+    won = F.max_by(F.struct("series_name", parse_number("value").alias("value")), F.struct("received_at", "obs_id"))
+    steps = observations.groupBy(*PANEL_KEY, "published_at").agg(won.alias("_r"))
+    by_time = Window.partitionBy(*PANEL_KEY).orderBy("published_at")
+    steps = steps.withColumn("_before", F.lag("_r").over(by_time)).where(~F.col("_r").eqNullSafe(F.col("_before")))
+    values = steps.select("area_name", "_r.series_name", "period", "_r.value", F.col("published_at").alias("_from"),
+                          F.lead("published_at").over(by_time).alias("_to")).where("value is not null")
+    changes = F.collect_set(F.col("_from")).over(Window.partitionBy(*SERIES))
+    ends = F.collect_set(F.col("_to")).over(Window.partitionBy(*SERIES))
+    values = values.withColumn("_times", F.array_sort(F.array_union(changes, ends)))
+    current = F.filter("_times", lambda t: (t >= F.col("_from")) & (F.col("_to").isNull() | (t < F.col("_to"))))
+    return values.select(*SERIES, "period", "value", "_times", F.explode(current).alias("at")).select(
+        *SERIES, "at", F.array_min(F.filter("_times", lambda t: t > F.col("at"))).alias("until"), "period", "value")
+
+
+def forecast_stability(observations: DataFrame, predict_end: int = 2015, max_breaks: int = 5, min_length: int = 3) -> DataFrame:
+    """Per series, how much its forecast for ``predict_end`` moved from publication to publication.
+
+    Every publication counts, also those that left the series as it was. A series has no forecast while it has fewer
+    than two values or one for ``predict_end`` or later.
+    """
+    times = [row[0] for row in observations.select("published_at").distinct().collect()]  # one per release
+    published = F.array(*[F.lit(time).cast("timestamp_ntz") for time in times]) if times else F.array().cast("array<timestamp_ntz>")
+    # the end of a version is the same on all its rows, so it may be part of the key
+    versions = trend_summary(series_versions(observations), [*SERIES, "at", "until"], predict_end, max_breaks, min_length)
+    held = F.size(F.filter(published, lambda t: (t >= F.col("at")) & (F.col("until").isNull() | (t < F.col("until")))))
+    found = versions.where("n_obs >= 2 and forecast_end is not null").withColumn("_held", held)
+    moved = found.groupBy(*SERIES).agg(
+        F.sum("_held").cast("long").alias("n_forecasts"), F.min("forecast_end").alias("min_estimate"),
+        F.max("forecast_end").alias("max_estimate"), F.max_by("forecast_end", "at").alias("last_estimate"))
+    low, high, last = F.col("min_estimate"), F.col("max_estimate"), F.col("last_estimate")
+    spread = F.when(last == 0, None).when(high - low <= 1e-6 * F.greatest(F.abs(low), F.abs(high)), 0.0).otherwise(100 * (high - low) / F.abs(last))
+    return moved.withColumn("spread_pct", spread)
