@@ -37,7 +37,7 @@ class Centroids(NamedTuple):
 def ngram_counts(text: str) -> np.ndarray | None:
     """Counts of hashed three-byte n-grams within and at the edges of words; None without letters."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # fractions and raised digits count as word characters
         return None
     data = np.frombuffer(f" {letters} ".encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
     grams = (data[:-2] * 65599 + data[1:-1]) * 65599 + data[2:]

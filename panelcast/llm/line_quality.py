@@ -133,9 +133,12 @@ def quality(field: Field, texts: list[str]) -> np.ndarray:
 
 
 def train(sample: DataFrame) -> Field:
-    """Fit on a bounded sample of ``text`` and ``label`` (1: good)."""
+    """Fit on a bounded sample of ``text`` and ``label`` (1: good). Without any, every text will score one half."""
     rows = sample.toPandas().sort_values("text", kind="stable")
-    return fit(rows["text"].tolist(), rows["label"].tolist()) if len(rows) else _field(np.zeros(4), 0)
+    if len(rows):
+        return fit(rows["text"].tolist(), rows["label"].tolist())
+    width = line_features([b""])[0].shape[1]
+    return _field(np.zeros(3 * width + 4), width)
 
 
 def score(docs: DataFrame, field: Field, text_col: str = "text", keep: tuple[str | Column, ...] = ("doc_id",)) -> DataFrame:

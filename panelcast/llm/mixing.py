@@ -2,7 +2,8 @@
 
 Each source gets a target number of words. Every document of a source is taken as often
 as the target holds the whole source (certain copies); what is left is filled by a
-sample. For the sample each document draws random odds u / (1 - u), divided by the odds
+sample. Longer documents are likelier to be in it, in proportion to their size: they hold context that
+short ones lack. Each document draws random odds u / (1 - u), divided by the odds
 of its inclusion probability; the smallest values are taken until the remaining words are
 met. The draw depends on the document's id and the seed only, so reruns agree.
 
@@ -90,25 +91,28 @@ def mix(
     sized = checkpointed(docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(source_col).alias("source"),
         word_count(text_col).alias("size")))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights)
+    sources = checkpointed(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size").cast("double") * F.col("size")).alias("squares")))
+    targets = source_targets(sources.drop("squares"), weights)
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.floor(copies + 1e-9)
     targets = checkpointed(
-        targets.withColumn("certain", certain).withColumn("inclusion", F.greatest(copies - certain, F.lit(0.0)))
+        targets.withColumn("certain", certain).withColumn("part", F.greatest(copies - certain, F.lit(0.0)))
         .withColumn("rest", F.col("target") - F.col("certain") * F.col("source_size")))
-    sampled = targets.where("inclusion > 1e-9 and rest >= 0.5")
+    sampled = targets.where("part > 1e-9 and rest >= 0.5")
 
     def with_source(rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         other = other.withColumnRenamed("source", "_source")
         return rows.join(other, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
 
-    rank = ranking_value(F.col("id"), F.col("inclusion"), seed)
-    ranked = with_source(sized, sampled.select("source", "inclusion", "rest")).select(
-        "source", "size", "rest", rank.alias("rank"))
+    # with these probabilities, the sample is expected to hold the remaining words
+    per_word = with_source(sampled.select("source", "rest"), sources).select(
+        "source", "rest", (F.col("rest") / F.col("squares")).alias("per_word"))
+    rank = ranking_value(F.col("id"), F.col("size") * F.col("per_word"), seed)
+    ranked = with_source(sized, per_word).select("source", "size", "rest", rank.alias("rank"))
     cuts = checkpointed(_cut_offs(ranked))
-    every = with_source(with_source(sized, targets), cuts, "left")
-    extra = F.coalesce((F.col("inclusion") > 1e-9) & (rank <= F.col("cut")), F.lit(False)).cast("long")
+    every = with_source(with_source(sized, targets), with_source(per_word.drop("rest"), cuts), "left")
+    extra = F.coalesce(rank <= F.col("cut"), F.lit(False)).cast("long")
     return every.select("id", "digest", "size", "source_size", "target", (F.col("certain") + extra).alias("copies"))
 
 

@@ -30,14 +30,14 @@ def encoder(vocabulary: str):
     """An encoder for the byte-level BPE vocabulary with this JSON text; once per Python process.
 
     Ids follow the order of the merges in these vocabularies, so they serve as merge ranks.
-    Special tokens in a text are ordinary text.
+    Where a text spells out one of the vocabulary's added tokens, it gets that token's id.
     """
     import tiktoken
 
     model, byte_of = json.loads(vocabulary), _byte_of()
-    special = {token["content"] for token in model.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in model.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(
@@ -59,7 +59,7 @@ def token_pieces(
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text, disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encode(text, allowed_special="all").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]

@@ -13,7 +13,7 @@ from panelcast.llm import exact_dedup, mixing, packing, quality_rules, repeated_
 # made-up texts: null, empty, white space only, repeats, symbols, several scripts
 SENTENCE = "The quick brown fox jumps over the lazy dog near the old river bank today."
 TEXTS = [None, "", " \n\t ", "one", "a b", "a b c", "a b c a b c a b c", SENTENCE, SENTENCE, SENTENCE.upper(),
-         SENTENCE + " Extra.", "x" * 5000, "é漢字 🙂 " * 40, "### $$$ ***\n### $$$ ***\nlast", (SENTENCE + "\n") * 30]
+         "one <|endoftext|> two<|endoftext|>", "<|endoftext|",          SENTENCE + " Extra.", "x" * 5000, "é漢字 🙂 " * 40, "### $$$ ***\n### $$$ ***\nlast", (SENTENCE + "\n") * 30]
 SCHEMA = "doc_id long, text string, lang string, source string, digest int, id string"
 
 
@@ -95,6 +95,9 @@ def test_mix_meets_targets(spark, docs, nothing):
     taken = (got["size"] * got["copies"]).groupby(got["target"]).sum()
     assert len(taken) == 4 and (abs(taken - taken.index) < 60).all()
     assert abs(taken.sum() - got["size"].sum()) < 200
+    for _, source in got.groupby("target"):  # longer documents are likelier to get the extra copy
+        extra = source["copies"] > source["copies"].min()
+        assert extra.all() or not extra.any() or source["size"][extra].mean() > 1.1 * source["size"][~extra].mean()
     assert mixing.mix(docs).count() == len(TEXTS) + 1
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mix(nothing).count() == 0
