@@ -98,6 +98,13 @@ def trend_forecast(spark: SparkSession, root: str, predict_end: int = 2015) -> D
     return tf.trend_forecast(load_series(spark, root), KEYS, predict_end, 5, 3)
 
 
+def one_series_forecast(spark: SparkSession, root: str, area: str, indicator: str, start: int = 1972, end: int = 2007,
+                        predict_end: int = 2015) -> DataFrame:
+    """Trend and forecast of one indicator in one area, from its observations between ``start`` and ``end``."""
+    chosen = panel.select_series(load_clean_values(spark, root), [area], [indicator], start, end)
+    return tf.trend_forecast(chosen.select(*KEYS, "period", "value"), KEYS, predict_end)
+
+
 def trend_vs_observed(spark: SparkSession, root: str) -> DataFrame:
     """Trend estimates and observations of every series stacked in one labelled table."""
     return trend.compare_trend(trend_forecast(spark, root))
