@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import optimal_segments as best
 from panelcast.operators import panel, robust_trend, segments, trend
+from panelcast.operators import similar_series as similar
 from panelcast.plans import trend_forecast as tf
 from panelcast.plans import reconciled_forecast as reconciled
 from panelcast.plans import release_refresh as refresh
@@ -173,3 +174,8 @@ def reconciled_forecast(spark: SparkSession, root: str, predict_end: int = 2015)
 def forecast_stability(spark: SparkSession, root: str, predict_end: int = 2015) -> DataFrame:
     """How much every series' forecast for ``predict_end`` moved from release to release."""
     return vintages.forecast_stability(tables.observations(spark, root), predict_end)
+
+
+def similar_series(spark: SparkSession, root: str) -> DataFrame:
+    """For every series, the ten areas in which the same indicator developed most alike."""
+    return similar.similar_series(load_series(spark, root))
