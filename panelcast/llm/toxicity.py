@@ -3,7 +3,7 @@
 Two words are similar if they share subsequences of three letters, each counted less the
 wider it is spread, so letters put between those of an insult ("id-io_t", "i d i o t") weaken
 the match but don't break it. A power of this similarity is the kernel, so that only close matches
-count. It is approximated from landmark words (Nyström), and a linear machine on these features is
+count. Words that come somewhat close are compared again without each of their letters, which finds an insult with a foreign letter in it. It is approximated from landmark words (Nyström), and a linear machine on these features is
 trained on the words of labelled texts.
 
 Which words of a toxic text are the toxic ones is not labelled: words that toxic training texts
@@ -29,6 +29,8 @@ from panelcast.llm.text import text_or_empty
 DECAY = 0.7
 POWER = 4
 FAINT = 0.7  # words that are less similar to every landmark are not looked at closer
+GAPPED = 0.4  # words less similar than FAINT, but more than this, may be a landmark with a letter put in
+INTACT = 0.97  # what such a word must reach without that letter
 SPAN = 7  # a subsequence spreads over at most SPAN + 1 letters
 LETTERS = 32  # 0 stands for "no letter"; letters outside a to z share the last codes
 MEMORY = 400_000  # scored words that a process remembers
@@ -173,6 +175,30 @@ def _logistic(value: np.ndarray, label: np.ndarray) -> dict[str, float]:
     return {"slope": float(slope), "middle": float(-theta[1] / slope)}
 
 
+def without_a_letter(word: str) -> list[str]:
+    """Everything that is left of a word without one of its inner letters."""
+    letters = BETWEEN.sub("", word.strip(EDGES))
+    return [letters[:i] + letters[i + 1:] for i in range(1, len(letters) - 1)]
+
+
+def word_values(machine: Machine, words: list[str], cover: np.ndarray) -> dict[str, float]:
+    """The value of every word: its own, or that of what is left without a letter that was put in.
+
+    A foreign letter in a short word takes more from the kernel than it changes for a reader, so words that come
+    somewhat close are looked at again without each of their letters. Such a rest must match a landmark nearly whole.
+    """
+    bound = closest_possible(words, cover)
+    near = [words[i] for i in np.flatnonzero(bound >= FAINT)]
+    values = dict.fromkeys(words, 0.0) | dict(zip(near, (kernel(near, machine.points) @ machine.weights).tolist()))
+    rests = [(words[i], rest) for i in np.flatnonzero((bound >= GAPPED) & (bound < INTACT)) for rest in without_a_letter(words[i])]
+    if rests:
+        whole = np.flatnonzero(closest_possible([rest for _, rest in rests], cover) >= INTACT)
+        found = [rests[i] for i in whole]
+        for (word, _), value in zip(found, (kernel([rest for _, rest in found], machine.points) @ machine.weights).tolist()):
+            values[word] = max(values[word], value)
+    return values
+
+
 def text_values(machine: Machine, texts: list[str], known: dict[str, float]) -> list[float]:
     """The value of every text's worst word; ``known`` remembers words between calls."""
     cover = machine.points.max(axis=1)
@@ -183,9 +209,7 @@ def text_values(machine: Machine, texts: list[str], known: dict[str, float]) ->
             known.clear()
         new = list(set().union(*sets).difference(known))
         if new:
-            known.update(dict.fromkeys(new, 0.0))
-            near = [new[i] for i in np.flatnonzero(closest_possible(new, cover) >= FAINT)]
-            known.update(zip(near, (kernel(near, machine.points) @ machine.weights).tolist()))
+            known.update(word_values(machine, new, cover))
         found += [max(map(known.__getitem__, words), default=0.0) for words in sets]
     return found
 
