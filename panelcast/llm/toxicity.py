@@ -30,7 +30,6 @@ DECAY = 0.7
 POWER = 4
 FAINT = 0.7  # words that are less similar to every landmark are not looked at closer
 GAPPED = 0.4  # words less similar than FAINT, but more than this, may be a landmark with a letter put in
-INTACT = 0.97  # what such a word must reach without that letter
 SPAN = 7  # a subsequence spreads over at most SPAN + 1 letters
 LETTERS = 32  # 0 stands for "no letter"; letters outside a to z share the last codes
 MEMORY = 400_000  # scored words that a process remembers
@@ -47,6 +46,7 @@ _NORMS = np.array([max(sum(DECAY ** (2 * b - 4) * max(n - b, 0) for _, b in _GAP
 
 
 class Machine(NamedTuple):
+    landmarks: frozenset[str]  # letters of the landmark words
     points: np.ndarray  # one column of subsequence weights per landmark word
     weights: np.ndarray  # per landmark
     slope: float  # of the logistic curve over a text's worst word
@@ -61,9 +61,14 @@ def words_of(text: str) -> set[str]:
     return words
 
 
+def letters_of(word: str) -> str:
+    """A word's letters, without what stands around and between them."""
+    return BETWEEN.sub("", word.strip(EDGES).translate(LOOKALIKE))
+
+
 def letter_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letters of all words in one row, SPAN zeros after each, and where each word starts."""
-    kept = [BETWEEN.sub("", word.strip(EDGES).translate(LOOKALIKE)) for word in words]
+    kept = [letters_of(word) for word in words]
     text = ("\0" * SPAN).join(kept) + "\0" * (SPAN + 1)
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
     codes = np.where((points >= 97) & (points <= 122), points - 96, np.where(points > 0, 27 + points % 5, 0))
@@ -140,7 +145,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 96, harmless: int =
     """Train on whole texts and their labels (1: toxic)."""
     marks, others = toxic_words(texts, toxic)
     if not marks or not others:
-        return Machine(np.zeros((LETTERS ** 3, 1), dtype=np.float32), np.zeros(1), 1.0, 3.0)
+        return Machine(frozenset(), np.zeros((LETTERS ** 3, 1), dtype=np.float32), np.zeros(1), 1.0, 3.0)
     others = others[::max(1, len(others) // harmless)]
     chosen = list(marks)[:landmarks]
     points = np.zeros((LETTERS ** 3, len(chosen)), dtype=np.float32)
@@ -157,7 +162,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 96, harmless: int =
         slack = np.maximum(1 - side * (rows @ weights + bias), 0) * side * balance
         weights += slack @ rows - 1e-5 * weights
         bias += slack.sum()
-    machine = Machine(points, root @ weights, 1.0, 0.0)
+    machine = Machine(frozenset(map(letters_of, chosen)), points, root @ weights, 1.0, 0.0)
     known: dict[str, float] = {}
     value = np.array(text_values(machine, texts, known))
     return machine._replace(**_logistic(value, np.array(toxic, dtype=float)))
@@ -177,7 +182,7 @@ def _logistic(value: np.ndarray, label: np.ndarray) -> dict[str, float]:
 
 def without_a_letter(word: str) -> list[str]:
     """Everything that is left of a word without one of its inner letters."""
-    letters = BETWEEN.sub("", word.strip(EDGES))
+    letters = letters_of(word)
     return [letters[:i] + letters[i + 1:] for i in range(1, len(letters) - 1)]
 
 
@@ -185,17 +190,14 @@ def word_values(machine: Machine, words: list[str], cover: np.ndarray) -> dict[s
     """The value of every word: its own, or that of what is left without a letter that was put in.
 
     A foreign letter in a short word takes more from the kernel than it changes for a reader, so words that come
-    somewhat close are looked at again without each of their letters. Such a rest must match a landmark nearly whole.
+    somewhat close are looked at again without each of their letters. Only a rest that is a landmark counts.
     """
     bound = closest_possible(words, cover)
     near = [words[i] for i in np.flatnonzero(bound >= FAINT)]
     values = dict.fromkeys(words, 0.0) | dict(zip(near, (kernel(near, machine.points) @ machine.weights).tolist()))
-    rests = [(words[i], rest) for i in np.flatnonzero((bound >= GAPPED) & (bound < INTACT)) for rest in without_a_letter(words[i])]
-    if rests:
-        whole = np.flatnonzero(closest_possible([rest for _, rest in rests], cover) >= INTACT)
-        found = [rests[i] for i in whole]
-        for (word, _), value in zip(found, (kernel([rest for _, rest in found], machine.points) @ machine.weights).tolist()):
-            values[word] = max(values[word], value)
+    rests = [(words[i], rest) for i in np.flatnonzero(bound >= GAPPED) for rest in without_a_letter(words[i]) if rest in machine.landmarks]
+    for (word, _), value in zip(rests, (kernel([rest for _, rest in rests], machine.points) @ machine.weights).tolist()):
+        values[word] = max(values[word], value)
     return values
 
 
