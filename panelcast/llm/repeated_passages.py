@@ -1,15 +1,18 @@
 """Remove passages that an earlier document already holds.
 
 A byte is removed if a string of ``size`` bytes that covers it also starts in a document with a
-smaller id. Equal strings are found by sorting suffixes column by column, as collection
-Burrows-Wheeler transforms are built: every round puts one more symbol in front of every
-suffix, and a stable sort by that symbol alone gives the new order; neighbours then show how
-long their common prefixes are.
+smaller id. Equal strings are found with a Burrows-Wheeler transform of the whole collection,
+built column by column: every round puts one more symbol in front of every document's suffix.
+These symbols, in the order of the suffixes behind them, are the transform's next column; a
+stable sort by them alone gives the new order, and the common prefixes of neighbours follow from those
+of the round before. No two suffixes are ever compared.
 
-Sorting whole documents this way would take as many rounds as the longest one has bytes. Instead every string
+Over whole documents this would take as many rounds as the longest one has bytes. Instead every string
 of ``size`` bytes is sorted with those that hold the same anchor, the 24 bytes with the smallest
 hash within it. Equal strings have equal anchors at equal places, so nothing is lost, and a
-collection has at most 2 * ``size`` - 24 columns. Spark's sorted shuffle files are the sequential
+collection has at most 2 * ``size`` - 24 columns. A string also reaches at least 13 bytes (for 50) past one
+end of its anchor, and only strings that agree there are sorted together, so an anchor that very many
+documents hold is split by what stands beside it. Spark's sorted shuffle files are the sequential
 external files: tasks stream through them and keep only strings that are new. Fragments that equal
 one of an earlier document in the same batch are settled before the shuffle, so a passage that
 very many documents share reaches the sort about once per batch.
@@ -32,7 +35,8 @@ from panelcast.llm.text import text_or_empty
 from panelcast.session import new_run_dir, session_conf
 
 ANCHOR = 24
-LAST = 2 ** 63 - 1
+NEVER = 2 ** 63 - 1  # above every key
+LAST = NEVER - 1  # key of documents without an id
 CHUNK = 1 << 22  # bytes of text that are searched for anchors at a time
 
 
@@ -93,29 +97,51 @@ def _anchors(parts: list[tuple[int, int, bytes]], size: int) -> tuple[np.ndarray
             chosen[first] + shift, begin[first] + shift, begin[last] + shift)
 
 
-def repeated(
-    keys: np.ndarray, anchor: np.ndarray, columns: np.ndarray, low: np.ndarray, high: np.ndarray, size: int,
-) -> np.ndarray:
-    """Per row and start column, whether the string there also starts in a row of the same anchor with a smaller key.
+def least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The smallest of ``values[first]`` to ``values[last]``, for many ranges at once."""
+    found, level, width = np.empty(len(first), dtype=values.dtype), np.frexp(last - first + 1)[1] - 1, 1
+    for step in range(level.max(initial=-1) + 1):
+        at = np.flatnonzero(level == step)  # ranges that two stretches of this width cover
+        found[at] = np.minimum(values[first[at]], values[last[at] - width + 1])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return found
+
+
+def insert_column(symbols: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put one symbol in front of every suffix.
+
+    ``symbols`` is the transform's column, in the order of the suffixes; ``common`` is the length of the prefix
+    that each suffix shares with the one before it. Returns the old places in their new order, and the new ``common``.
+    """
+    order = np.argsort(symbols, kind="stable")
+    same = np.flatnonzero(symbols[order[1:]] == symbols[order[:-1]]) + 1
+    updated = np.zeros_like(common)
+    updated[same] = least_between(common, order[same - 1] + 1, order[same]) + 1
+    return order, updated
+
+
+def repeated(keys: np.ndarray, columns: np.ndarray, low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
+    """Per row and start column, whether the string there also starts in a row with a smaller key.
 
     ``columns`` holds one text fragment per row, all aligned at their anchors; ``low`` and ``high`` are the
     first and last column at which a string of the row starts. One column is inserted per round, from the last to the first.
     """
     rows, width = columns.shape
     found = np.zeros((rows, width - size + 1), dtype=bool)
-    order = np.arange(rows)
+    if not rows:
+        return found
+    text, suffixes, common = np.ascontiguousarray(columns.T), np.arange(rows), np.zeros(rows, dtype=np.uint16)
     for column in range(width - 1, -1, -1):
-        order = order[np.argsort(columns[order, column], kind="stable")]
+        order, common = insert_column(text[column, suffixes], common)
+        suffixes = suffixes[order]
         if column > width - size:
             continue
-        here = order[(low[order] <= column) & (column <= high[order])]
-        if len(here) < 2:
-            continue
-        strings = columns[here, column:column + size]
-        # equal strings are neighbours now, and hold the same anchor
-        new = np.r_[True, (strings[1:] != strings[:-1]).any(axis=1) | (anchor[here[1:]] != anchor[here[:-1]])]
-        first = np.minimum.reduceat(keys[here], np.flatnonzero(new))[np.cumsum(new) - 1]
-        found[here, column] = keys[here] > first
+        # suffixes with equal strings are neighbours; rows without a string here take no part
+        new = common < size
+        new[0] = True
+        key = np.where((low[suffixes] <= column) & (column <= high[suffixes]), keys[suffixes], NEVER)
+        first = np.minimum.reduceat(key, np.flatnonzero(new))[np.cumsum(new) - 1]
+        found[suffixes, column] = (key > first) & (key != NEVER)
     return found
 
 
@@ -129,7 +155,7 @@ def _aligned(fragments: list[bytes], low: np.ndarray, size: int) -> np.ndarray:
 def _settled(keys: np.ndarray, pieces: pa.Array) -> np.ndarray:
     """Whether each piece equals one with a smaller key, so that all its strings are repeats."""
     code = pieces.dictionary_encode().indices.to_numpy()
-    least = np.full(len(code), LAST)
+    least = np.full(len(code), NEVER)
     np.minimum.at(least, code, keys)
     return keys > least[code]
 
@@ -146,6 +172,9 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("key"),
                         text_or_empty(text_col).cast("binary").alias("text"))
 
+    reach = size - ANCHOR  # bytes of a string beside its anchor
+    middle = reach - reach // 2  # the last start column of strings that hold reach // 2 bytes before their anchor
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, number, *_ = anchors(batch.column(1).to_pylist(), size)
@@ -162,33 +191,38 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             owner = np.repeat(np.arange(len(data)), np.diff(wanted.offsets.to_numpy()))
             listed = wanted.flatten().to_numpy().astype(np.uint64) ^ owner.astype(np.uint64) * spread
             hit = np.flatnonzero(np.isin(hashes.astype(np.uint64) ^ number.astype(np.uint64) * spread, listed))
-            for part in np.array_split(hit, len(hit) // 100_000 + 1):
-                low = begin[part] - at[part] + size - ANCHOR
-                pieces = pa.array(
-                    [data[n][a:b + size] for n, a, b in zip(number[part], begin[part], end[part])], pa.binary())
-                keys = batch.column(0).to_numpy()[number[part]]
+            # strings that reach far enough before their anchor, then those that reach far enough past it
+            centre = at - reach + middle
+            before, past = hit[begin[hit] <= centre[hit]], hit[end[hit] > centre[hit]]
+            source = np.r_[before, past]
+            first = np.r_[begin[before], np.maximum(begin[past], centre[past] + 1)]
+            last = np.r_[np.minimum(end[before], centre[before]), end[past]]
+            for part in np.array_split(np.arange(len(source)), len(source) // 100_000 + 1):
+                of, start, end_ = source[part], first[part], last[part] + size
+                pieces = pa.array([data[n][a:b] for n, a, b in zip(number[of], start, end_)], pa.binary())
+                keys = batch.column(0).to_numpy()[number[of]]
                 pieces = pc.if_else(pa.array(_settled(keys, pieces)), pa.scalar(None, pa.binary()), pieces)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[part]), pa.array(keys), pa.array(begin[part]), pa.array(end[part] + size),
-                    pa.array(low), pieces], ["anchor", "key", "start", "end", "low", "piece"])
+                    pa.array(hashes[of]), pa.array(keys), pa.array(start), pa.array(end_),
+                    pa.array(start - at[of] + reach), pieces], ["anchor", "key", "start", "end", "low", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor and key, so whatever a string repeats came before it."""
-        held: tuple | None = None  # rows of the latest anchor that brought new strings
+        """Rows come sorted by group and key, so whatever a string repeats came before it."""
+        held: tuple | None = None  # rows of the latest group that brought new strings
         for batch in batches:
-            anchor, keys, begin, low = (batch.column(i).to_numpy() for i in range(4))
+            group, keys, begin, low = (batch.column(i).to_numpy() for i in range(4))
             pieces = batch.column(4).to_pylist()
             columns, high = _aligned(pieces, low, size), low + np.array([len(p) for p in pieces], dtype=np.int64) - size
             old = 0
             if held is not None and len(keys):
                 old = len(held[0])
-                anchor, keys, columns, low, high = (
-                    np.concatenate(both) for both in zip(held, (anchor, keys, columns, low, high)))
+                group, keys, columns, low, high = (
+                    np.concatenate(both) for both in zip(held, (group, keys, columns, low, high)))
             if not len(keys):
                 continue
-            found = repeated(keys, anchor, columns, low, high, size)
-            brings_new = (found.sum(axis=1) < high - low + 1) & (anchor == anchor[-1])
-            held = tuple(x[brings_new] for x in (anchor, keys, columns, low, high))
+            found = repeated(keys, columns, low, high, size)
+            brings_new = (found.sum(axis=1) < high - low + 1) & (group == group[-1])
+            held = tuple(x[brings_new] for x in (group, keys, columns, low, high))
             row, first, last = _runs(found[old:])
             start = begin[row] + first - low[old:][row]
             yield pa.RecordBatch.from_arrays([
@@ -218,8 +252,10 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     # neighbouring pieces overlap, so they take little room when stored, and the texts' shuffle files can go
     pieces = stored(texts.join(wanted, "key").mapInArrow(
         cut, "anchor long, key long, start long, end long, low long, piece binary"), "pieces")
-    open_pieces = pieces.where("piece is not null").select("anchor", "key", "start", "low", "piece")
-    spans = open_pieces.repartition("anchor").sortWithinPartitions("anchor", "key").mapInArrow(
+    beside = F.substring("piece", F.when(F.col("low") <= middle, middle).otherwise(size) - F.col("low") + 1, F.lit(reach // 2))
+    open_pieces = pieces.where("piece is not null").select(
+        F.xxhash64("anchor", F.col("low") <= middle, beside).alias("group"), "key", "start", "low", "piece")
+    spans = open_pieces.repartition("group").sortWithinPartitions("group", "key").mapInArrow(
         compare, "key long, start long, end long").union(pieces.where("piece is null").select("key", "start", "end"))
     removed = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed")
     return texts.join(removed, "key", "left").mapInArrow(

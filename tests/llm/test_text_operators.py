@@ -190,3 +190,24 @@ def test_passage_that_many_documents_share(spark):
     texts = [" ".join(map(str, rng.integers(0, 10 ** 6, i % 13))) + (SENTENCE * 3)[i % 7:200 - i % 5] + str(i) * (i % 40)
              for i in range(300)]
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
+def test_transform_columns_keep_suffixes_sorted():
+    rng = np.random.default_rng(3)
+    columns = rng.integers(0, 2, (60, 25)).astype(np.uint8)
+    suffixes, common = np.arange(60), np.zeros(60, dtype=np.uint16)
+    for column in range(24, -1, -1):
+        order, common = repeated_passages.insert_column(columns[suffixes, column], common)
+        suffixes = suffixes[order]
+        strings = [bytes(columns[row, column:]) for row in suffixes]
+        assert strings == sorted(strings)
+        assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(strings, strings[1:]))]
+
+
+def test_common_anchor_between_different_words(spark):
+    rng = np.random.default_rng(2)
+    # made-up: one phrase everywhere, with few choices of what stands beside it, so that strings repeat now and then
+    sides = ["".join(rng.choice(list("abc"), 30)) for _ in range(12)]
+    texts = ["".join(sides[rng.integers(12)][:rng.integers(31)] + " a phrase found all over the place " + sides[rng.integers(12)]
+                     for _ in range(rng.integers(1, 5))) for _ in range(150)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
