@@ -8,8 +8,8 @@ and source, and vectors whose squared Mahalanobis distance exceeds a chi-squared
 are rejected. A text is never further off for being long. All of it is DataFrame expressions.
 
 Null and empty texts have zero words and fail the fixed limits. Null languages and
-sources form groups of their own. Groups with fewer than ``min_group`` usable rows are
-judged by the estimate over all such groups together. An empty table gives an empty result.
+sources form groups of their own. Every estimate is drawn towards that of its whole language: by half
+for a source with ``weight`` usable rows, hardly for one with thousands. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -122,7 +122,27 @@ def _factor(stats: DataFrame, floor: list[float]) -> DataFrame:
             value = F.sqrt(F.greatest(rest, F.lit(floor[i]))) if i == j else rest / F.col(f"l_{j}_{j}")
             lower[i, j] = value
             stats = stats.withColumn(f"l_{i}_{j}", value)
-    return stats.select("group", *[f"m_{f}" for f in FEATURES], *[f"l_{i}_{j}" for i, j in lower])
+    return stats.select("lang", "group", *[f"m_{f}" for f in FEATURES], *[f"l_{i}_{j}" for i, j in lower])
+
+
+def shrunk(stats: DataFrame, weight: float) -> DataFrame:
+    """Centre and covariance of every group, drawn towards those of its ``lang``: by half for ``weight`` rows."""
+    pairs = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i:]]
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("rows") * value) / F.sum("rows")
+
+    def product(prefix: str, a: str, b: str) -> Column:
+        return F.col(f"{prefix}_{a}") * F.col(f"{prefix}_{b}")
+
+    whole = stats.groupBy("lang").agg(
+        *[mean(F.col(f"m_{f}")).alias(f"w_{f}") for f in FEATURES],
+        *[mean(F.col(f"c_{a}_{b}") + product("m", a, b)).alias(f"s_{a}_{b}") for a, b in pairs])
+    own = F.col("rows") / (F.col("rows") + F.lit(weight))
+    return stats.join(broadcast_if_small(checkpointed(whole)), "lang").select(
+        "lang", "group", *[(own * F.col(f"m_{f}") + (1 - own) * F.col(f"w_{f}")).alias(f"m_{f}") for f in FEATURES],
+        *[(own * F.col(f"c_{a}_{b}") + (1 - own) * (F.col(f"s_{a}_{b}") - product("w", a, b))).alias(f"c_{a}_{b}")
+          for a, b in pairs])
 
 
 def _distance(rows: DataFrame, name: str, long_is_far: bool = True) -> DataFrame:
@@ -147,59 +167,56 @@ def _distance(rows: DataFrame, name: str, long_is_far: bool = True) -> DataFrame
 
 def covariance_estimates(
     vectors: DataFrame, share: float = 0.75, steps: int = 4, floor: tuple[float, ...] = (0.002, 0.002, 0.02, 0.02, 0.05),
+    weight: float = 50.0,
 ) -> DataFrame:
-    """Minimum covariance determinant estimate of every ``group`` of ``vectors``.
+    """Minimum covariance determinant estimate of every ``group`` of ``vectors``, which also have its ``lang``.
 
     Starts from medians and quartile ranges, which outliers hardly move. Each step keeps
     the ``share`` of rows closest to the current centre and re-estimates centre and
     covariance from them, which never raises the determinant. ``floor`` is the least
-    variance per feature (a constant feature would make any deviation infinite).
+    variance per feature (a constant feature would make any deviation infinite); see ``shrunk`` for ``weight``.
     """
     spread = [F.percentile_approx(f, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f) for f in FEATURES]
-    start = vectors.groupBy("group").agg(*spread)
+    rows = F.count(F.lit(1)).alias("rows")
+    start = vectors.groupBy("lang", "group").agg(rows, *spread)
     zero = F.lit(0.0)
-    stats = start.select("group", *[F.col(f)[1].alias(f"m_{f}") for f in FEATURES], *[
+    stats = start.select("lang", "group", "rows", *[F.col(f)[1].alias(f"m_{f}") for f in FEATURES], *[
         (F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, 2) if a == b else zero).alias(f"c_{a}_{b}")
         for i, a in enumerate(FEATURES) for b in FEATURES[i:]])
-    current = checkpointed(_factor(stats, list(floor)))
+    current = checkpointed(_factor(shrunk(checkpointed(stats), weight), list(floor)))
     for _ in range(steps):
-        near = _distance(vectors.join(broadcast_if_small(current), "group"), "d2").select("group", "d2", *FEATURES)
+        near = _distance(vectors.join(broadcast_if_small(current), ["lang", "group"]), "d2").select("lang", "group", "d2", *FEATURES)
         cut = near.groupBy("group").agg(F.percentile_approx("d2", share, 1000).alias("cut"))
-        stats = near.join(broadcast_if_small(checkpointed(cut)), "group").where("d2 <= cut").groupBy("group").agg(*_moments())
-        current = checkpointed(_factor(stats, list(floor)))
+        stats = near.join(broadcast_if_small(checkpointed(cut)), "group").where("d2 <= cut").groupBy(
+            "lang", "group").agg(rows, *_moments())
+        current = checkpointed(_factor(shrunk(checkpointed(stats), weight), list(floor)))
     # the closest rows understate the spread: scale so that the median distance is the chi-squared median
-    scale = _distance(vectors.join(broadcast_if_small(current), "group"), "d2").groupBy("group").agg(
+    scale = _distance(vectors.join(broadcast_if_small(current), ["lang", "group"]), "d2").groupBy("lang").agg(
         F.percentile_approx("d2", 0.5, 1000).alias("median_d2"))
-    return current.join(scale, "group").withColumn("scale", F.greatest(F.col("median_d2") / 4.351, F.lit(1.0)))
+    return current.join(scale, "lang").drop("lang").withColumn("scale", F.greatest(F.col("median_d2") / 4.351, F.lit(1.0)))
 
 
 def judge(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-    min_words: int = 50, max_repeat_percent: int = 50, limit: float = 60.0, min_group: int = 200,
+    min_words: int = 50, max_repeat_percent: int = 50, limit: float = 60.0, weight: float = 50.0,
 ) -> DataFrame:
     """One row per document: ``id``, ``digest`` of the text, the counts, ``base_failed``, ``distance``, ``kept``.
 
     ``limit`` is the largest accepted squared distance. For five normal features a value
     above 60 is a one in 10^11 event, so only texts of a clearly different make are rejected.
     """
+    lang = F.to_json(F.struct(F.col(lang_col).alias("lang")))
     group = F.to_json(F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")))
     text = text_or_empty(text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), group.alias("group"),
-                       text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), lang.alias("lang"),
+                       group.alias("group"), text.alias("text"))
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counted = checkpointed(text_counts(rows).drop("text").withColumn("base_failed", base_failed))
     shaped = counted.withColumns(shape_vector())
-    usable = shaped.where("not base_failed")
-    large = checkpointed(usable.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_group))
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        """Rows of small groups move to one common group."""
-        return (rows.join(broadcast_if_small(large), "group", "left")
-                .withColumn("group", F.when(F.col("rows").isNotNull(), F.col("group")).otherwise("")).drop("rows"))
-
-    estimates = covariance_estimates(checkpointed(grouped(usable.select("group", *FEATURES))))
-    judged = _distance(grouped(shaped).join(estimates, "group", "left"), "d2", long_is_far=False)
+    usable = shaped.where("not base_failed").select("lang", "group", *FEATURES)
+    estimates = checkpointed(covariance_estimates(checkpointed(usable), weight=weight))
+    judged = _distance(shaped.join(broadcast_if_small(estimates), "group", "left"), "d2", long_is_far=False)
     distance = F.col("d2") / F.col("scale")
     return judged.select("id", "digest", *COUNTS, "base_failed", distance.alias("distance"), (
         ~F.col("base_failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"))

@@ -88,6 +88,27 @@ def test_long_texts_pass_the_quality_rules(spark):
     assert {row.id for row in quality_rules.judge(table).collect() if not row.kept} == {302}
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = np.random.default_rng(4)
+    # made-up texts of random words; the small sources hold one ordinary text each, and one holds a text full of symbols
+    texts = [" ".join("".join(rng.choice(list("abcdefg"), 5)) + ("***" if i == 305 else "") for _ in range(rng.integers(60, 200)))
+             for i in range(306)]
+    table = spark.createDataFrame([(i, text, "en", "large" if i < 300 else f"small {i}") for i, text in enumerate(texts)],
+                                  "doc_id long, text string, lang string, source string")
+    assert {row.id for row in quality_rules.judge(table).collect() if not row.kept} == {305}
+
+
+def test_digest_state_goes_on_where_it_stopped(spark, tmp_path):
+    arrivals, state = str(tmp_path / "arrivals"), str(tmp_path / "state")
+    schema = "digest string, id long, locator long"
+    found = []
+    for rows in ([("a", 1, 10), ("b", 2, 11), ("a", 3, 12)], [("a", 2, 13), ("b", 9, 14), ("c", 4, 15)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(arrivals)
+        stream = spark.readStream.schema(schema).parquet(arrivals)
+        found.append({tuple(row) for row in exact_dedup.digest_state(stream, state).collect()})
+    assert found == [{("a", 3, 12, 2), ("b", 2, 11, 1)}, {("a", 3, 12, 3), ("b", 9, 14, 2), ("c", 4, 15, 1)}]
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(i, "word " * (i % 50), "abcd"[min(i % 9, 3)]) for i in range(3000)]
     got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
