@@ -10,9 +10,9 @@ of the round before. No two suffixes are ever compared.
 Over whole documents this would take as many rounds as the longest one has bytes. Instead every string
 of ``size`` bytes is sorted with those that hold the same anchor, the 24 bytes with the smallest
 hash within it. Equal strings have equal anchors at equal places, so nothing is lost, and a
-collection has at most 2 * ``size`` - 24 columns. A string also reaches at least 13 bytes (for 50) past one
-end of its anchor, and only strings that agree there are sorted together, so an anchor that very many
-documents hold is split by what stands beside it. Spark's sorted shuffle files are the sequential
+collection has at most 2 * ``size`` - 24 columns. An anchor that very many documents hold is split by what
+stands beside it: every string reaches at least 13 bytes (for 50) past one end of its anchor, and only
+strings that agree there are sorted together. Spark's sorted shuffle files are the sequential
 external files: tasks stream through them and keep only strings that are new. Fragments that equal
 one of an earlier document in the same batch are settled before the shuffle, so a passage that
 very many documents share reaches the sort about once per batch.
@@ -28,15 +28,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.text import text_or_empty
-from panelcast.session import new_run_dir, session_conf
+from panelcast.session import broadcast_if_small, new_run_dir, session_conf
 
 ANCHOR = 24
 NEVER = 2 ** 63 - 1  # above every key
 LAST = NEVER - 1  # key of documents without an id
+COMMON = 10_000  # pieces of one anchor from which on they are split; results don't depend on it
 CHUNK = 1 << 22  # bytes of text that are searched for anchors at a time
 
 
@@ -167,14 +168,36 @@ def _runs(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, first, np.nonzero(edge == -1)[1] - 1
 
 
+def split_common(pieces: DataFrame, common: DataFrame, size: int) -> DataFrame:
+    """``pieces`` with the ``group`` in which each is sorted: its anchor or, for ``common`` ones, also the bytes beside it.
+
+    A piece of a common anchor becomes up to two: one for the strings that hold enough bytes before
+    the anchor, one for the others, which hold enough behind it. Equal strings stay in one group.
+    """
+    reach = size - ANCHOR  # bytes of a string beside its anchor
+    beside = reach // 2
+    middle = reach - beside  # the last start column with so many bytes before the anchor
+    low, high = F.col("low"), F.col("low") + F.length("piece") - size
+
+    def part(first: Column, last: Column, column: int) -> Column:
+        group = F.xxhash64("anchor", F.lit(column), F.substring("piece", column - low + 1, F.lit(beside)))
+        return F.when(first <= last, F.struct(
+            group.alias("group"), (F.col("start") + first - low).alias("start"), first.alias("low"),
+            F.substring("piece", first - low + 1, last - first + size).alias("piece")))
+
+    whole = F.struct(F.col("anchor").alias("group"), "start", "low", "piece")
+    halves = F.array_compact(F.array(part(low, F.least(high, F.lit(middle)), middle),
+                                     part(F.greatest(low, F.lit(middle + 1)), high, size)))
+    marked = pieces.join(broadcast_if_small(common.withColumn("common", F.lit(True))), "anchor", "left")
+    parts = F.when(F.col("common"), halves).otherwise(F.array(whole))
+    return marked.select("key", F.explode(parts).alias("part")).select("part.group", "key", "part.start", "part.low", "part.piece")
+
+
 def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and the bytes ``kept``."""
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("key"),
                         text_or_empty(text_col).cast("binary").alias("text"))
 
-    reach = size - ANCHOR  # bytes of a string beside its anchor
-    middle = reach - reach // 2  # the last start column of strings that hold reach // 2 bytes before their anchor
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, number, *_ = anchors(batch.column(1).to_pylist(), size)
@@ -191,20 +214,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             owner = np.repeat(np.arange(len(data)), np.diff(wanted.offsets.to_numpy()))
             listed = wanted.flatten().to_numpy().astype(np.uint64) ^ owner.astype(np.uint64) * spread
             hit = np.flatnonzero(np.isin(hashes.astype(np.uint64) ^ number.astype(np.uint64) * spread, listed))
-            # strings that reach far enough before their anchor, then those that reach far enough past it
-            centre = at - reach + middle
-            before, past = hit[begin[hit] <= centre[hit]], hit[end[hit] > centre[hit]]
-            source = np.r_[before, past]
-            first = np.r_[begin[before], np.maximum(begin[past], centre[past] + 1)]
-            last = np.r_[np.minimum(end[before], centre[before]), end[past]]
-            for part in np.array_split(np.arange(len(source)), len(source) // 100_000 + 1):
-                of, start, end_ = source[part], first[part], last[part] + size
-                pieces = pa.array([data[n][a:b] for n, a, b in zip(number[of], start, end_)], pa.binary())
-                keys = batch.column(0).to_numpy()[number[of]]
+            for part in np.array_split(hit, len(hit) // 100_000 + 1):
+                pieces = pa.array(
+                    [data[n][a:b + size] for n, a, b in zip(number[part], begin[part], end[part])], pa.binary())
+                keys = batch.column(0).to_numpy()[number[part]]
                 pieces = pc.if_else(pa.array(_settled(keys, pieces)), pa.scalar(None, pa.binary()), pieces)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[of]), pa.array(keys), pa.array(start), pa.array(end_),
-                    pa.array(start - at[of] + reach), pieces], ["anchor", "key", "start", "end", "low", "piece"])
+                    pa.array(hashes[part]), pa.array(keys), pa.array(begin[part]), pa.array(end[part] + size),
+                    pa.array(begin[part] - at[part] + size - ANCHOR), pieces],
+                    ["anchor", "key", "start", "end", "low", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by group and key, so whatever a string repeats came before it."""
@@ -252,10 +270,9 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     # neighbouring pieces overlap, so they take little room when stored, and the texts' shuffle files can go
     pieces = stored(texts.join(wanted, "key").mapInArrow(
         cut, "anchor long, key long, start long, end long, low long, piece binary"), "pieces")
-    beside = F.substring("piece", F.when(F.col("low") <= middle, middle).otherwise(size) - F.col("low") + 1, F.lit(reach // 2))
-    open_pieces = pieces.where("piece is not null").select(
-        F.xxhash64("anchor", F.col("low") <= middle, beside).alias("group"), "key", "start", "low", "piece")
-    spans = open_pieces.repartition("group").sortWithinPartitions("group", "key").mapInArrow(
+    unsettled = pieces.where("piece is not null").select("anchor", "key", "start", "low", "piece")
+    common = stored(unsettled.groupBy("anchor").count().where(F.col("count") > COMMON).select("anchor"), "common")
+    spans = split_common(unsettled, common, size).repartition("group").sortWithinPartitions("group", "key").mapInArrow(
         compare, "key long, start long, end long").union(pieces.where("piece is null").select("key", "start", "end"))
     removed = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "removed")
     return texts.join(removed, "key", "left").mapInArrow(

@@ -225,7 +225,9 @@ def test_transform_columns_keep_suffixes_sorted():
         assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(strings, strings[1:]))]
 
 
-def test_common_anchor_between_different_words(spark):
+@pytest.mark.parametrize("common", [0, 10_000])
+def test_common_anchor_between_different_words(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     rng = np.random.default_rng(2)
     # made-up: one phrase everywhere, with few choices of what stands beside it, so that strings repeat now and then
     sides = ["".join(rng.choice(list("abc"), 30)) for _ in range(12)]
