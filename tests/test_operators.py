@@ -143,3 +143,10 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         main(["series_extent", os.path.join(data_dir, "sf0.001"), out])
+
+
+def test_series_extent_with_gaps(spark):
+    rows = series_rows([5, None, 7, 8], 1990) + series_rows([1], 2004, area="B")
+    extent = panel.series_extent(spark.createDataFrame(rows, CLEAN_SCHEMA), ["area_name"])
+    found = {tuple(r) for r in extent.select("area_name", "n_obs", "first_period", "last_period", "first_forecast").collect()}
+    assert found == {("A", 3, 1990, 1993, 1994), ("B", 1, 2004, 2004, 2005)}
