@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import parse_number
-from panelcast.operators.revisions import PANEL_KEY, as_of_timestamp, winner_order
+from panelcast.operators.revisions import PANEL_KEY, as_of_timestamp, by_key, winner_order
 from panelcast.plans.trend_forecast import trend_summary
 
 SERIES = ["area_name", "series_name"]
+RECORDS = 50_000  # per task; a series is sorted in each of its versions
 
 
 def vintage_series(observations: DataFrame, as_of: str | datetime) -> DataFrame:
@@ -29,7 +30,7 @@ def vintage_series(observations: DataFrame, as_of: str | datetime) -> DataFrame:
     """
     known = F.col("received_at") <= as_of_timestamp(as_of)
     record = F.struct("series_name", "value")
-    merged = observations.groupBy(*PANEL_KEY).agg(
+    merged = by_key(observations).groupBy(*PANEL_KEY).agg(
         F.max_by(record, winner_order()).alias("_now"),
         F.max_by(F.when(known, record), F.when(known, winner_order())).alias("_then"),
     )
@@ -71,18 +72,19 @@ def forecast_vintage_change(observations: DataFrame, as_of: str | datetime, pred
     )
 
 
-def series_versions(observations: DataFrame) -> DataFrame:
+def series_versions(observations: DataFrame, parts: int = 1) -> DataFrame:
     """Clean series as they were after each release that changed them: ``area_name, series_name, at, until, period, value``.
 
     ``at`` is the publication that made the version, ``until`` the one that ended it (null for the latest). A value is
     repeated only for versions of its own series, so a release costs as much as the series that it touches.
+    Series are dealt into ``parts`` partitions.
     """
     won = F.max_by(F.struct("series_name", parse_number("value").alias("value")), F.struct("received_at", "obs_id"))
-    steps = observations.groupBy(*PANEL_KEY, "published_at").agg(won.alias("_r"))
+    steps = by_key(observations).groupBy(*PANEL_KEY, "published_at").agg(won.alias("_r"))
     by_time = Window.partitionBy(*PANEL_KEY).orderBy("published_at")
     steps = steps.withColumn("_before", F.lag("_r").over(by_time)).where(~F.col("_r").eqNullSafe(F.col("_before")))
     values = steps.select("area_name", "_r.series_name", "period", "_r.value", F.col("published_at").alias("_from"),
-                          F.lead("published_at").over(by_time).alias("_to")).where("value is not null")
+                          F.lead("published_at").over(by_time).alias("_to")).where("value is not null").repartition(parts, *SERIES)
     changes = F.collect_set(F.col("_from")).over(Window.partitionBy(*SERIES))
     ends = F.collect_set(F.col("_to")).over(Window.partitionBy(*SERIES))
     values = values.withColumn("_times", F.array_sort(F.array_union(changes, ends)))
@@ -97,10 +99,11 @@ def forecast_stability(observations: DataFrame, predict_end: int = 2015, max_bre
     Every publication counts, also those that left the series as it was. A series has no forecast while it has fewer
     than two values or one for ``predict_end`` or later.
     """
-    times = [row[0] for row in observations.select("published_at").distinct().collect()]  # one per release
+    releases = observations.groupBy("published_at").count().collect()
+    times, records = [row[0] for row in releases], sum(row[1] for row in releases)
     published = F.array(*[F.lit(time).cast("timestamp_ntz") for time in times]) if times else F.array().cast("array<timestamp_ntz>")
     # the end of a version is the same on all its rows, so it may be part of the key
-    versions = trend_summary(series_versions(observations), [*SERIES, "at", "until"], predict_end, max_breaks, min_length)
+    versions = trend_summary(series_versions(observations, 1 + records // RECORDS), [*SERIES, "at", "until"], predict_end, max_breaks, min_length)
     held = F.size(F.filter(published, lambda t: (t >= F.col("at")) & (F.col("until").isNull() | (t < F.col("until")))))
     found = versions.where("n_obs >= 2 and forecast_end is not null").withColumn("_held", held)
     moved = found.groupBy(*SERIES).agg(
