@@ -127,9 +127,13 @@ def distinct_valid_lines(valid: DataFrame) -> DataFrame:
 def panel_from_valid_lines(valid: DataFrame, first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS,
                            keep_source: bool = False) -> DataFrame:
     """The long panel of valid data lines (``file_name, line_no, line``), one row per distinct line and year."""
-    n_fields = n_periods + 4
-    distinct = distinct_valid_lines(valid)
-    parsed = csv_fields.split_fields(distinct, "line", n_fields, ["file_name", "line_no"])
+    return panel_from_distinct_lines(distinct_valid_lines(valid), first_period, n_periods, keep_source)
+
+
+def panel_from_distinct_lines(distinct: DataFrame, first_period: int = FIRST_PERIOD, n_periods: int = N_PERIODS,
+                              keep_source: bool = False) -> DataFrame:
+    """The long panel of valid data lines that differ in text, one row per line and year."""
+    parsed = csv_fields.split_fields(distinct, "line", n_periods + 4, ["file_name", "line_no"])
     long = unpivot_fields(parsed, first_period, n_periods)
     src = ["file_name", "line_no"] if keep_source else []
     return long.select(

@@ -57,7 +57,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int) -
             seen_rows.write.mode("overwrite").partitionBy("bucket").parquet(
                 os.path.join(seen_path, f"batch_id={batch_id:012d}")
             )
-            panel = wide_csv.panel_from_valid_lines(fresh.select("file_name", "line_no", "line"))
+            panel = wide_csv.panel_from_distinct_lines(fresh.select("file_name", "line_no", "line"))
             write_batch_dir(panel, os.path.join(out_dir, "panel"), batch_id)
         finally:
             fresh.unpersist()
