@@ -1,11 +1,18 @@
 """What a task sorts must not grow with the table: plans and partitions, on small made-up records."""
 
+import re
 from datetime import datetime
 
-from panelcast.operators.revisions import current_panel
+import pytest
+
+from panelcast.operators.revisions import current_panel, deal_out
 from panelcast.operators.summaries import area_profile
+from panelcast.plans import panel_jobs, trend_jobs
 from panelcast.plans.panel_jobs import load_series_in_parts
+from panelcast.plans.release_refresh import merged_load
 from panelcast.plans.vintages import series_versions
+from panelcast.sources.wide_csv import panel_from_distinct_lines
+from panelcast.streaming.live_scores import renewed_scores
 from tests.helpers import CLEAN_SCHEMA
 from tests.test_quality_fixtures import OBS_SCHEMA
 
@@ -41,3 +48,29 @@ def test_parts_follow_the_number_of_records(spark, tmp_path):
     feed(spark).write.parquet(str(tmp_path / "observations.parquet"))
     series = load_series_in_parts(spark, str(tmp_path), records=20)
     assert series.rdd.getNumPartitions() == 5 and series.count() == 90
+
+
+def test_many_records_are_dealt_into_more_partitions(spark):
+    dealt = deal_out(feed(spark), "area_name", "period", most=5)
+    assert dealt.rdd.getNumPartitions() == 18 and dealt.count() == 90
+
+
+@pytest.mark.parametrize("job", [
+    panel_jobs.gap_filled_panel, panel_jobs.growth_rates, panel_jobs.ordered_series_head,
+    trend_jobs.break_scores, trend_jobs.optimal_segments, trend_jobs.segment_assignment])
+def test_series_are_sorted_in_parts(spark, tmp_path, job):
+    feed(spark).write.parquet(str(tmp_path / "observations.parquet"))
+    assert "REPARTITION_BY_NUM" in plan_of(job(spark, str(tmp_path)))
+
+
+def test_changed_series_are_scored_where_they_were_merged(spark, tmp_path):
+    with merged_load(feed(spark), str(tmp_path / "store"), 0) as (changes, clean):
+        renewed = renewed_scores(changes, clean)
+        assert not re.search(r"hashpartitioning\(area_name#\d+, series_name", plan_of(renewed))
+        assert renewed.where("idx is null").count() == 9 and renewed.where("idx >= 2").count() == 9 * 8
+
+
+def test_distinct_lines_become_a_panel_without_a_shuffle(spark):
+    line = "0," + ",".join(["1"] * 36) + ",A,C.1,Name"
+    panel = panel_from_distinct_lines(spark.createDataFrame([("a.csv", 2, line)], "file_name string, line_no int, line string"))
+    assert panel.count() == 36 and "Exchange" not in plan_of(panel)
