@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from panelcast.operators.revisions import current_panel, deal_out
+from panelcast.operators.revisions import current_panel, deal_out, panel_as_of
 from panelcast.operators.summaries import area_profile
 from panelcast.plans import panel_jobs, trend_jobs
 from panelcast.plans.panel_jobs import load_series_in_parts
@@ -55,6 +55,29 @@ def test_many_records_are_dealt_into_more_partitions(spark):
     assert dealt.rdd.getNumPartitions() == 18 and dealt.count() == 90
 
 
+def test_a_merge_of_many_records_has_a_fixed_number_of_partitions(spark):
+    """Spark would join partitions until each is as large as its settings allow, whatever the records in it."""
+    many = spark.range(400_001).selectExpr("id", "cast(id as string) as name")
+    assert "REPARTITION_BY_NUM" in plan_of(deal_out(many, "name"))
+    assert "REPARTITION_BY_COL" in plan_of(deal_out(many.limit(9), "name"))
+
+
+def test_latest_values_are_found_where_records_were_merged(spark, tmp_path):
+    feed(spark).write.parquet(str(tmp_path / "observations.parquet"))
+    latest = panel_jobs.latest_values(spark, str(tmp_path))
+    assert plan_of(latest).count("Exchange") == 1
+    assert {(r.area_name, r.period, r.value) for r in latest.collect()} == {(f"A{i}", 1989, 81.0 + i) for i in range(9)}
+
+
+def test_a_merge_sorts_by_a_number_first(spark):
+    """Names are slow to compare; the result holds the same rows, also for years below zero."""
+    at = datetime(2006, 4, 1)
+    rows = [(i, "A", "C.1", "Name", i % 3 - 1, str(i), "RA", at, at) for i in range(9)]
+    merged = panel_as_of(spark.createDataFrame(rows, OBS_SCHEMA), at)
+    assert re.search(r"Sort \[_\w+#\d+L ASC", plan_of(merged))
+    assert sorted((r.period, r.value) for r in merged.collect()) == [(-1, 6.0), (0, 7.0), (1, 8.0)]
+
+
 @pytest.mark.parametrize("job", [
     panel_jobs.gap_filled_panel, panel_jobs.growth_rates, panel_jobs.ordered_series_head,
     trend_jobs.break_scores, trend_jobs.optimal_segments, trend_jobs.segment_assignment])
