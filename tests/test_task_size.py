@@ -5,12 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from panelcast.operators.revisions import current_panel, deal_out, panel_as_of
+from panelcast.operators.revisions import current_panel, deal_out, panel_as_of, panel_history
 from panelcast.operators.summaries import area_profile
-from panelcast.plans import panel_jobs, trend_jobs
+from panelcast.plans import panel_jobs, request_jobs, trend_jobs
 from panelcast.plans.panel_jobs import load_series_in_parts
 from panelcast.plans.release_refresh import merged_load
 from panelcast.plans.vintages import series_versions
+from panelcast.sources import tables
 from panelcast.sources.wide_csv import panel_from_distinct_lines
 from panelcast.streaming.live_scores import renewed_scores
 from tests.helpers import CLEAN_SCHEMA
@@ -78,6 +79,14 @@ def test_a_merge_sorts_by_a_number_first(spark):
     assert sorted((r.period, r.value) for r in merged.collect()) == [(-1, 6.0), (0, 7.0), (1, 8.0)]
 
 
+@pytest.mark.parametrize("job", [
+    trend_jobs.forecast_accuracy_by_series,
+])
+def test_records_are_dealt_out_by_area_and_indicator(spark, data_dir, job):
+    dealt = r"hashpartitioning\(area_name#\d+, series_code#\d+, \d+\), REPARTITION_BY_"
+    assert re.search(dealt, plan_of(job(spark, f"{data_dir}/sf0.001")))
+
+
 @pytest.mark.parametrize("job", [
     panel_jobs.gap_filled_panel, panel_jobs.growth_rates, panel_jobs.ordered_series_head,
     trend_jobs.break_scores, trend_jobs.optimal_segments, trend_jobs.segment_assignment])
