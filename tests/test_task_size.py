@@ -86,6 +86,7 @@ def test_a_merge_sorts_by_a_number_first(spark):
     panel_jobs.latest_values,
     request_jobs.missing_requests,
     trend_jobs.optimal_segments,
+    panel_jobs.ordered_series_head,
 ])
 def test_records_are_dealt_out_by_area_and_indicator(spark, data_dir, job):
     dealt = r"hashpartitioning\(area_name#\d+, series_code#\d+, \d+\), REPARTITION_BY_"
