@@ -89,6 +89,7 @@ def test_a_merge_sorts_by_a_number_first(spark):
     panel_jobs.ordered_series_head,
     panel_jobs.panel_as_of,
     lambda spark, root: panel_history(tables.observations(spark, root)),
+    trend_jobs.segment_assignment,
 ])
 def test_records_are_dealt_out_by_area_and_indicator(spark, data_dir, job):
     dealt = r"hashpartitioning\(area_name#\d+, series_code#\d+, \d+\), REPARTITION_BY_"
