@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators.revisions import current_panel, deal_out, panel_as_of, panel_history
 from panelcast.operators.summaries import area_profile
@@ -14,6 +15,7 @@ from panelcast.plans.vintages import series_versions
 from panelcast.sources import tables
 from panelcast.sources.wide_csv import panel_from_distinct_lines
 from panelcast.streaming.live_scores import renewed_scores
+from panelcast.streaming.request_answers import store_request_panel
 from tests.helpers import CLEAN_SCHEMA
 from tests.test_quality_fixtures import OBS_SCHEMA
 
@@ -104,6 +106,15 @@ def test_series_are_sorted_in_parts(spark, tmp_path, job):
     assert "REPARTITION_BY_NUM" in plan_of(job(spark, str(tmp_path)))
 
 
+def test_a_large_bucket_of_the_request_panel_is_written_by_several_tasks(spark, tmp_path):
+    """A task sorts what it writes, so a bucket must not be left to one of them."""
+    series = spark.range(0, 1_500_000, 1, 8).select(
+        F.lit("A").alias("area_name"), F.lit("Name").alias("series_name"), F.col("id").cast("int").alias("period"), F.rand(1).alias("value"))
+    store_request_panel(series, str(tmp_path / "panel"), buckets=1)
+    stored = spark.read.parquet(str(tmp_path / "panel"))
+    assert len(stored.inputFiles()) > 1 and stored.count() == 1_500_000
+
+
 def test_changed_series_are_scored_where_they_were_merged(spark, tmp_path):
     with merged_load(feed(spark), str(tmp_path / "store"), 0) as (changes, clean):
         renewed = renewed_scores(changes, clean)
