@@ -106,6 +106,16 @@ def test_series_are_sorted_in_parts(spark, tmp_path, job):
     assert "REPARTITION_BY_NUM" in plan_of(job(spark, str(tmp_path)))
 
 
+def test_missing_requests_are_found_in_parts_of_the_panel(spark, tmp_path):
+    feed(spark).write.parquet(str(tmp_path / "observations.parquet"))
+    asked = [(1, "A1", "Name", 1985, 1986), (2, "A1", "Name", 1995, 1999), (3, "B", "Name", 1980, 1999)]
+    rows = spark.createDataFrame(asked, "request_id long, area_name string, series_name string, start_period int, end_period int")
+    rows.write.parquet(str(tmp_path / "requests.parquet"))
+    missing = request_jobs.missing_requests(spark, str(tmp_path))
+    assert re.search(r"hashpartitioning\(area_name#\d+, series_name#\d+, \d+\), REPARTITION_BY_NUM", plan_of(missing))
+    assert {r.request_id for r in missing.collect()} == {2, 3}
+
+
 def test_a_large_bucket_of_the_request_panel_is_written_by_several_tasks(spark, tmp_path):
     """A task sorts what it writes, so a bucket must not be left to one of them."""
     series = spark.range(0, 1_500_000, 1, 8).select(
